@@ -21,7 +21,8 @@ from wxframe.operators.aggregates import (
 from wxframe.operators.lookups import STORE_VARIANT, describe_weather_code
 from wxframe.operators.series import DEFAULT_SERIES, SeriesSpec, prev_value, series_apply
 from wxframe.session import apply_defaults, new_location
-from wxframe.sources.tables import read_table, scan_readings, write_snapshot
+from wxframe.plans.sqltext import CLEAN_READINGS, PERIOD, SERIES_WINDOW
+from wxframe.sources.tables import MEASURES, read_table, scan_readings, write_snapshot
 
 KEYS = ["id", "station_id", "datetime"]
 
@@ -174,7 +175,6 @@ def pct_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backward_fill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every missing measure filled from the station's next present value."""
-    from wxframe.sources.tables import MEASURES
     apply_defaults(spark)
     r = scan_readings(spark, data_dir).select(*KEYS, *MEASURES)
     return W.backward_fill(r, MEASURES).select(*KEYS, *MEASURES)
@@ -298,3 +298,202 @@ def repair_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_location(spark, "readings_latest_repair")
     write_snapshot(out, path)
     return spark.read.parquet(path)
+
+
+# ---- reference SQL (DuckDB) -----------------------------------------------
+
+def _row_sql(expr: str) -> str:
+    return f"WITH {CLEAN_READINGS} SELECT id, station_id, datetime, {expr} FROM clean"
+
+
+HOUR_PERIOD_SQL = _row_sql(f"{PERIOD} AS hour_period")
+PRECIPITATION_SITUATION_SQL = _row_sql(
+    "CAST(CASE WHEN precipitation > 0 THEN 1 ELSE 0 END AS INTEGER) AS precipitation_situation")
+MAX_MIN_TEMP_DIFF_SQL = _row_sql("max_temperature - min_temperature AS max_min_temp_diff")
+TEMP_APPARENT_DIFF_SQL = _row_sql("temperature - apparent_temperature AS temp_apparent_diff")
+DAILY_AVG_TEMP_SQL = _row_sql(
+    "(max_temperature + min_temperature + temperature) / 3 AS daily_avg_temp")
+DAYLIGHT_DURATION_SQL = _row_sql(
+    "(epoch_us(sunset) - epoch_us(sunrise)) / 3600000000.0 AS daylight_duration")
+WIND_COMPONENTS_SQL = _row_sql(
+    "sin(radians(wind_direction)) AS wind_direction_sin, "
+    "cos(radians(wind_direction)) AS wind_direction_cos")
+CALENDAR_PARTS_SQL = _row_sql(
+    "CAST(year(datetime) AS INTEGER) AS year, CAST(month(datetime) AS INTEGER) AS month, "
+    "CAST(day(datetime) AS INTEGER) AS day, CAST(isodow(datetime) - 1 AS INTEGER) AS weekday, "
+    "CAST(hour(datetime) AS INTEGER) AS hour")
+CYCLICAL_TIME_SQL = _row_sql(
+    "sin(2 * pi() * hour(datetime) / 24) AS hour_sin, cos(2 * pi() * hour(datetime) / 24) "
+    "AS hour_cos, sin(2 * pi() * month(datetime) / 12) AS month_sin, "
+    "cos(2 * pi() * month(datetime) / 12) AS month_cos")
+DESCRIBE_WEATHER_CODE_SQL = f"""
+WITH {CLEAN_READINGS},
+labels AS (SELECT code, min(label) AS label FROM condition_codes WHERE variant = 'store'
+           GROUP BY code)
+SELECT c.id, c.station_id, c.datetime, c.weather_code, l.label AS weather_description
+FROM clean c LEFT JOIN labels l ON c.weather_code = l.code
+"""
+LAG_FEATURES_SQL = f"""
+WITH {CLEAN_READINGS}
+SELECT id, station_id, datetime,
+  lag(temperature) OVER w AS temperature_lag_1, lag(relative_humidity) OVER w AS humidity_lag_1,
+  lag(apparent_temperature) OVER w AS apparent_lag_1,
+  lag(precipitation) OVER w AS precipitation_lag_1, lag(pressure) OVER w AS pressure_lag_1,
+  lag(wind_speed) OVER w AS wind_speed_lag_1
+FROM clean WINDOW w AS ({SERIES_WINDOW})
+"""
+
+
+def _rolling_sql(strict: bool) -> str:
+    def one(c: str, out: str) -> str:
+        mean = f"avg({c}) OVER w3"
+        if strict:
+            mean = f"CASE WHEN count({c}) OVER w3 = 3 THEN {mean} END"
+        return f"{mean} AS {out}_rolling_mean_3"
+    cols = ", ".join(one(c, p) for c, p in [
+        ("temperature", "temperature"), ("relative_humidity", "humidity"),
+        ("apparent_temperature", "apparent"), ("pressure", "pressure"),
+        ("wind_speed", "wind_speed")])
+    return (f"WITH {CLEAN_READINGS} SELECT id, station_id, datetime, {cols} FROM clean "
+            f"WINDOW w3 AS ({SERIES_WINDOW} ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)")
+
+
+ROLLING_MEAN_STRICT_SQL = _rolling_sql(True)
+ROLLING_MEAN_PARTIAL_SQL = _rolling_sql(False)
+PCT_CHANGE_SQL = f"""
+WITH {CLEAN_READINGS},
+f AS (
+  SELECT id, station_id, datetime,
+    last_value(temperature IGNORE NULLS) OVER run AS ft,
+    last_value(relative_humidity IGNORE NULLS) OVER run AS fh,
+    last_value(pressure IGNORE NULLS) OVER run AS fp
+  FROM clean
+  WINDOW run AS ({SERIES_WINDOW} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT id, station_id, datetime,
+  ft / nullif(lag(ft) OVER w, 0) - 1 AS temperature_pct_change,
+  fh / nullif(lag(fh) OVER w, 0) - 1 AS humidity_pct_change,
+  fp / nullif(lag(fp) OVER w, 0) - 1 AS pressure_pct_change
+FROM f WINDOW w AS ({SERIES_WINDOW})
+"""
+BACKWARD_FILL_SQL = (
+    f"WITH {CLEAN_READINGS} SELECT id, station_id, datetime, "
+    + ", ".join(f"first_value({c} IGNORE NULLS) OVER ahead AS {c}" for c in MEASURES)
+    + f" FROM clean WINDOW ahead AS ({SERIES_WINDOW} "
+      "ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)")
+FILL_MISSING_FEATURES_SQL = f"""
+WITH {CLEAN_READINGS}
+SELECT id, station_id, datetime,
+  coalesce(CASE WHEN is_processed AND count(temperature) OVER w3 = 3
+                THEN avg(temperature) OVER w3 END,
+           avg(temperature) OVER w3) AS temperature_rolling_mean_3
+FROM clean WINDOW w3 AS ({SERIES_WINDOW} ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""
+MEAN_IMPUTE_SQL = f"""
+WITH {CLEAN_READINGS},
+s AS (SELECT id, station_id, datetime, sin(radians(wind_direction)) AS ws,
+             cos(radians(wind_direction)) AS wc FROM clean)
+SELECT id, station_id, datetime,
+  coalesce(ws, avg(ws) OVER (PARTITION BY station_id)) AS wind_direction_sin,
+  coalesce(wc, avg(wc) OVER (PARTITION BY station_id)) AS wind_direction_cos
+FROM s
+"""
+PERIOD_STATS_SQL = f"""
+WITH {CLEAN_READINGS}
+SELECT station_id, {PERIOD} AS hour_period, max(relative_humidity) AS max_humidity,
+  min(temperature) AS min_temperature,
+  (max(relative_humidity) + min(temperature)) / 2 AS mean_humidity_temp
+FROM clean GROUP BY ALL
+"""
+ATTACH_PERIOD_STAT_SQL = f"""
+WITH {CLEAN_READINGS},
+p AS (SELECT *, {PERIOD} AS hour_period FROM clean)
+SELECT id, station_id, datetime, hour_period,
+  (max(relative_humidity) OVER g + min(temperature) OVER g) / 2 AS mean_humidity_temp
+FROM p WINDOW g AS (PARTITION BY station_id, hour_period)
+"""
+PERIOD_SUMMARY_SQL = f"""
+WITH {CLEAN_READINGS},
+f AS (
+  SELECT station_id, temperature, relative_humidity, {PERIOD} AS hour_period,
+    CASE WHEN precipitation > 0 THEN 1 ELSE 0 END AS wet,
+    CASE WHEN count(temperature) OVER w = 3 THEN avg(temperature) OVER w END AS mean_3
+  FROM clean
+  WINDOW w AS ({SERIES_WINDOW} ROWS BETWEEN 2 PRECEDING AND CURRENT ROW))
+SELECT station_id, hour_period, count(*) AS readings, CAST(sum(wet) AS BIGINT) AS wet_readings,
+  (max(relative_humidity) + min(temperature)) / 2 AS mean_humidity_temp,
+  max(mean_3) AS warmest_mean_3
+FROM f GROUP BY station_id, hour_period
+"""
+_ENRICH_BODY = f"""
+WITH {CLEAN_READINGS},
+labels AS (SELECT code, min(label) AS label FROM condition_codes WHERE variant = 'store'
+           GROUP BY code),
+f AS (
+  SELECT c.*, l.label AS weather_description,
+    last_value(temperature IGNORE NULLS) OVER run AS ft,
+    last_value(relative_humidity IGNORE NULLS) OVER run AS fh,
+    last_value(pressure IGNORE NULLS) OVER run AS fp
+  FROM clean c LEFT JOIN labels l ON c.weather_code = l.code
+  WINDOW run AS ({SERIES_WINDOW} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+e AS (
+  SELECT id, station_id, datetime, weather_description, {PERIOD} AS hour_period,
+    CAST(CASE WHEN precipitation > 0 THEN 1 ELSE 0 END AS INTEGER) AS precipitation_situation,
+    max_temperature - min_temperature AS max_min_temp_diff,
+    temperature - apparent_temperature AS temp_apparent_diff,
+    (max_temperature + min_temperature + temperature) / 3 AS daily_avg_temp,
+    (epoch_us(sunset) - epoch_us(sunrise)) / 3600000000.0 AS daylight_duration,
+    CASE WHEN count(temperature) OVER w3 = 3 THEN avg(temperature) OVER w3 END
+      AS temperature_rolling_mean_3,
+    ft / nullif(lag(ft) OVER w, 0) - 1 AS temperature_pct_change,
+    lag(temperature) OVER w AS temperature_lag_1,
+    CASE WHEN count(relative_humidity) OVER w3 = 3 THEN avg(relative_humidity) OVER w3 END
+      AS humidity_rolling_mean_3,
+    fh / nullif(lag(fh) OVER w, 0) - 1 AS humidity_pct_change,
+    lag(relative_humidity) OVER w AS humidity_lag_1,
+    CASE WHEN count(apparent_temperature) OVER w3 = 3 THEN avg(apparent_temperature) OVER w3 END
+      AS apparent_rolling_mean_3,
+    lag(apparent_temperature) OVER w AS apparent_lag_1,
+    lag(precipitation) OVER w AS precipitation_lag_1,
+    CASE WHEN count(pressure) OVER w3 = 3 THEN avg(pressure) OVER w3 END
+      AS pressure_rolling_mean_3,
+    fp / nullif(lag(fp) OVER w, 0) - 1 AS pressure_pct_change,
+    lag(pressure) OVER w AS pressure_lag_1,
+    CASE WHEN count(wind_speed) OVER w3 = 3 THEN avg(wind_speed) OVER w3 END
+      AS wind_speed_rolling_mean_3,
+    lag(wind_speed) OVER w AS wind_speed_lag_1,
+    sin(radians(wind_direction)) AS wind_direction_sin,
+    cos(radians(wind_direction)) AS wind_direction_cos,
+    is_processed
+  FROM f
+  WINDOW w AS ({SERIES_WINDOW}),
+         w3 AS ({SERIES_WINDOW} ROWS BETWEEN 2 PRECEDING AND CURRENT ROW))
+"""
+ENRICH_ALL_SQL = _ENRICH_BODY + "SELECT * FROM e"
+ENRICH_UNPROCESSED_SQL = (_ENRICH_BODY + "SELECT * REPLACE (true AS is_processed) FROM e "
+                          "WHERE is_processed = false")
+REPAIR_LATEST_SQL = f"""
+WITH {CLEAN_READINGS},
+labels AS (SELECT code, min(label) AS label FROM condition_codes WHERE variant = 'store'
+           GROUP BY code),
+f AS (
+  SELECT c.*, last_value(temperature IGNORE NULLS) OVER run AS ft,
+    sin(radians(wind_direction)) AS ws, cos(radians(wind_direction)) AS wc
+  FROM clean c
+  WINDOW run AS ({SERIES_WINDOW} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+e AS (
+  SELECT id, station_id, datetime, weather_code, {PERIOD} AS hour_period,
+    temperature - apparent_temperature AS temp_apparent_diff,
+    lag(temperature) OVER w AS temperature_lag_1,
+    avg(temperature) OVER w3 AS temperature_rolling_mean_3,
+    ft / nullif(lag(ft) OVER w, 0) - 1 AS temperature_pct_change,
+    coalesce(ws, avg(ws) OVER (PARTITION BY station_id)) AS wind_direction_sin,
+    coalesce(wc, avg(wc) OVER (PARTITION BY station_id)) AS wind_direction_cos,
+    row_number() OVER (PARTITION BY station_id ORDER BY datetime DESC, id DESC) AS newest
+  FROM f
+  WINDOW w AS ({SERIES_WINDOW}),
+         w3 AS ({SERIES_WINDOW} ROWS BETWEEN 2 PRECEDING AND CURRENT ROW))
+SELECT e.id, e.station_id, e.datetime, e.hour_period, l.label AS weather_description,
+  e.temp_apparent_diff, e.temperature_lag_1, e.temperature_rolling_mean_3,
+  e.temperature_pct_change, e.wind_direction_sin, e.wind_direction_cos
+FROM e LEFT JOIN labels l ON e.weather_code = l.code WHERE e.newest = 1
+"""
