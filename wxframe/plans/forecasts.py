@@ -12,6 +12,7 @@ from wxframe.operators.aggregates import first_per_key, latest_per_key
 from wxframe.operators.lookups import MODEL_VARIANT, condition_icon, describe_weather_code
 from wxframe.operators.series import OFFSET, RN, TOTAL, series_apply
 from wxframe.operators.windows import TRAIN_SHARE
+from wxframe.plans.sqltext import CLEAN_READINGS, SERIES_WINDOW, iso_date
 from wxframe.session import apply_defaults, new_location
 from wxframe.sources.forecasts import read_forecast_csv, with_parsed_date, write_forecast_csv
 from wxframe.sources.tables import read_table, scan_readings
@@ -206,3 +207,81 @@ def first_k_predictions_job(spark: SparkSession, data_dir: str, k: int = HORIZON
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """Read a forecast folder written by ``write_forecast_csv``."""
     return read_forecast_csv(spark, path)
+
+
+# ---- reference SQL (DuckDB) -----------------------------------------------
+
+_PARSED = f"parsed AS (SELECT * REPLACE ({iso_date('date')} AS date) FROM published_forecasts)"
+_LATEST = ("latest AS (SELECT * FROM parsed QUALIFY run_at = "
+           "max(run_at) OVER (PARTITION BY station_id))")
+_FOR_DATE = (f"WITH {_PARSED}, {_LATEST}, pick AS (SELECT * FROM latest "
+             "WHERE date = DATE '2024-07-01' QUALIFY row_number() OVER "
+             "(PARTITION BY station_id ORDER BY line_no) = 1)")
+_ICONS = ("icons AS (SELECT label, min(icon) AS icon FROM condition_codes "
+          "WHERE variant = 'model' AND icon IS NOT NULL GROUP BY label)")
+
+FORECAST_CSV_READ_SQL = (f"WITH {_PARSED} SELECT station_id, run_at, line_no, date, \"desc\", "
+                         "temp, hum FROM parsed")
+FORECAST_FOR_DATE_SQL = (_FOR_DATE + " SELECT station_id, run_at, line_no, date, \"desc\", temp, "
+                         "hum FROM pick")
+FORECAST_TAIL_SQL = f"""
+WITH {_PARSED}, {_LATEST}
+SELECT station_id, run_at, line_no, date, "desc", temp, hum FROM latest
+QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY line_no DESC) <= 7
+"""
+CONDITION_ICON_SQL = f"""
+WITH {_ICONS}
+SELECT f.station_id, f.run_at, f.line_no, f."desc", i.icon
+FROM published_forecasts f LEFT JOIN icons i ON f."desc" = i.label
+"""
+FORECAST_LOOKUP_SQL = _FOR_DATE + f""", {_ICONS}
+SELECT p.station_id, strftime(p.date, '%d-%m-%Y') AS date_text, p."desc", i.icon, p.temp, p.hum
+FROM pick p LEFT JOIN icons i ON p."desc" = i.label
+"""
+FORECAST_DATE_CHECK_SQL = f"""
+WITH {_PARSED}
+SELECT station_id, run_at, count(*) AS lines, count(date) AS parsed, count(date) > 0 AS ok
+FROM parsed GROUP BY station_id, run_at
+"""
+FORMAT_FORECAST_DATE_SQL = (f"WITH {_PARSED} SELECT station_id, run_at, line_no, "
+                            "strftime(date, '%d-%m-%Y') AS date_text FROM parsed")
+_DAILY = (f"{CLEAN_READINGS}, daily AS (SELECT station_id, CAST(datetime AS DATE) AS day, id, "
+          "temperature, relative_humidity, weather_code FROM clean QUALIFY row_number() OVER "
+          "(PARTITION BY station_id, CAST(datetime AS DATE) ORDER BY datetime DESC, id DESC) = 1)")
+DAILY_LAST_READING_SQL = f"WITH {_DAILY} SELECT * FROM daily"
+HORIZON_TARGETS_SQL = f"""
+WITH {_DAILY},
+n AS (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY day) AS k FROM daily),
+h AS (SELECT CAST(range AS INTEGER) AS h FROM range(1, 8))
+SELECT a.station_id, a.day, h.h, b.temperature AS target
+FROM n a CROSS JOIN h LEFT JOIN n b ON b.station_id = a.station_id AND b.k = a.k + h.h
+"""
+HORIZON_DATES_SQL = """
+WITH a AS (SELECT station_id, CAST(max(datetime) AS DATE) AS as_of FROM readings GROUP BY 1),
+h AS (SELECT CAST(range AS INTEGER) AS h FROM range(1, 8))
+SELECT station_id, h, CAST(as_of + h AS DATE) AS date FROM a CROSS JOIN h
+"""
+MERGE_FORECASTS_SQL = f"""
+WITH {CLEAN_READINGS},
+labels AS (SELECT code, min(label) AS label FROM condition_codes WHERE variant = 'model'
+           GROUP BY code),
+newest AS (SELECT station_id, weather_code, CAST(datetime AS DATE) AS as_of FROM clean
+           QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY datetime DESC, id DESC) = 1),
+t AS (SELECT station_id, temperature AS temp FROM clean WHERE temperature IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY datetime DESC, id DESC) = 1),
+u AS (SELECT station_id, relative_humidity AS hum FROM clean WHERE relative_humidity IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY datetime DESC, id DESC) = 1),
+h AS (SELECT CAST(range AS INTEGER) AS h FROM range(1, 8))
+SELECT n.station_id, CAST(n.as_of + h.h AS DATE) AS date, l.label AS "desc", t.temp, u.hum
+FROM newest n CROSS JOIN h LEFT JOIN labels l ON n.weather_code = l.code
+LEFT JOIN t ON t.station_id = n.station_id LEFT JOIN u ON u.station_id = n.station_id
+"""
+FIRST_K_PREDICTIONS_SQL = f"""
+WITH {CLEAN_READINGS},
+r AS (SELECT station_id, id, datetime, temperature,
+        row_number() OVER ({SERIES_WINDOW})
+          - floor(count(*) OVER (PARTITION BY station_id) * CAST(0.7 AS DOUBLE)) AS rank
+      FROM clean)
+SELECT station_id, CAST(rank AS INTEGER) AS rank, id, datetime, temperature AS predicted
+FROM r WHERE rank BETWEEN 1 AND 7
+"""

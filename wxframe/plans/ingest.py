@@ -236,3 +236,171 @@ def current_requests_job(spark: SparkSession, data_dir: str,
     """Current-conditions requests per active station and provider for one round."""
     (stations,) = _tables(spark, data_dir, "stations")
     return current_requests(stations, round_at)
+
+
+# ---- reference SQL (DuckDB) -----------------------------------------------
+
+_POLLS_OK = ("polls AS (SELECT DISTINCT * FROM primary_polls WHERE http_status = 200 "
+             "AND json_valid(body) AND TRY_CAST(json_extract(body, '$.dt') AS BIGINT) "
+             "IS NOT NULL)")
+_CURRENT = _POLLS_OK + """,
+cur AS (SELECT poll_id, station_id, polled_at,
+  to_timestamp(TRY_CAST(json_extract(body, '$.dt') AS BIGINT)) AS obs_utc,
+  to_timestamp(TRY_CAST(json_extract(body, '$.sys.sunrise') AS BIGINT)) AS sunrise_utc,
+  to_timestamp(TRY_CAST(json_extract(body, '$.sys.sunset') AS BIGINT)) AS sunset_utc,
+  TRY_CAST(json_extract(body, '$.main.temp') AS DOUBLE) AS temperature,
+  TRY_CAST(json_extract(body, '$.main.feels_like') AS DOUBLE) AS apparent_temperature,
+  TRY_CAST(json_extract(body, '$.main.humidity') AS DOUBLE) AS relative_humidity,
+  TRY_CAST(json_extract(body, '$.main.pressure') AS DOUBLE) AS pressure,
+  TRY_CAST(json_extract(body, '$.main.temp_max') AS DOUBLE) AS max_temperature,
+  TRY_CAST(json_extract(body, '$.main.temp_min') AS DOUBLE) AS min_temperature,
+  TRY_CAST(json_extract(body, '$.wind.speed') AS DOUBLE) AS wind_speed,
+  TRY_CAST(json_extract(body, '$.wind.deg') AS DOUBLE) AS wind_direction,
+  TRY_CAST(json_extract(body, '$.weather[0].id') AS INTEGER) AS weather_code,
+  json_extract_string(body, '$.weather[0].description') AS description
+FROM polls)"""
+_PRECIP = """precip AS (SELECT DISTINCT poll_id, station_id,
+  CASE WHEN json_valid(body) THEN TRY_CAST(json_extract(body, '$.current.precip_mm') AS DOUBLE)
+       END AS rain,
+  CASE WHEN json_valid(body) THEN coalesce(TRY_CAST(json_extract(body, '$.current.snow_mm')
+       AS DOUBLE), 0.0) END AS snow,
+  json_valid(body) AS parsed
+FROM precip_polls)"""
+_LOCAL = """loc AS (SELECT c.*, timezone(s.timezone, c.obs_utc) AS datetime
+  FROM cur c LEFT JOIN stations s ON c.station_id = s.station_id)"""
+
+PARSE_CURRENT_SQL = f"WITH {_CURRENT} SELECT * EXCLUDE (polled_at) FROM cur"
+JSON_FIELD_DEFAULTS_SQL = f"WITH {_PRECIP} SELECT poll_id, station_id, rain, snow FROM precip"
+MERGE_PROVIDERS_SQL = f"""
+WITH {_CURRENT}, {_PRECIP}
+SELECT c.poll_id, c.station_id, c.obs_utc, c.temperature, p.rain, coalesce(p.snow, 0.0) AS snow,
+  p.poll_id IS NOT NULL AS has_b
+FROM cur c LEFT JOIN (SELECT * FROM precip WHERE parsed) p
+  ON c.station_id = p.station_id AND c.poll_id = p.poll_id
+"""
+EPOCH_TO_TIMESTAMP_SQL = f"""
+WITH {_CURRENT}
+SELECT c.poll_id, c.station_id, timezone(s.timezone, c.obs_utc) AS datetime,
+  timezone(s.timezone, c.sunrise_utc) AS sunrise, timezone(s.timezone, c.sunset_utc) AS sunset
+FROM cur c LEFT JOIN stations s ON c.station_id = s.station_id
+"""
+COUNT_AT_TIMESTAMP_SQL = f"""
+WITH {_CURRENT}, {_LOCAL},
+probes AS (SELECT DISTINCT station_id, datetime FROM loc WHERE datetime IS NOT NULL)
+SELECT p.station_id, p.datetime, count(r.id) AS stored_rows
+FROM probes p LEFT JOIN readings r ON r.station_id = p.station_id AND r.datetime = p.datetime
+GROUP BY p.station_id, p.datetime
+"""
+INSERT_IF_ABSENT_SQL = f"""
+WITH {_CURRENT}, {_LOCAL},
+firsts AS (SELECT poll_id, station_id, datetime FROM loc WHERE datetime IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY station_id, datetime
+                                      ORDER BY polled_at, poll_id) = 1)
+SELECT f.* FROM firsts f
+WHERE NOT EXISTS (SELECT 1 FROM readings r
+                  WHERE r.station_id = f.station_id AND r.datetime = f.datetime)
+"""
+ARCHIVE_REQUESTS_SQL = """
+WITH s AS (SELECT * FROM stations WHERE active = true),
+c AS (SELECT CAST(generate_series AS DATE) AS chunk_start
+      FROM generate_series(DATE '2024-01-01', DATE '2024-12-31', INTERVAL 7 DAY))
+SELECT s.station_id, c.chunk_start,
+  least(CAST(c.chunk_start + 6 AS DATE), DATE '2024-12-31') AS chunk_end,
+  s.latitude, s.longitude, s.timezone
+FROM s CROSS JOIN c
+"""
+
+
+def _archive_positions_sql(obj: str, fields: list[str], time_rule: str) -> str:
+    lens = ", ".join(f"coalesce(json_array_length(o, '$.{f}'), 0)" for f in fields)
+    return f"""ok AS (SELECT DISTINCT request_id, station_id, requested_at, body
+                 FROM archive_responses WHERE http_status = 200 AND json_valid(body)),
+o AS (SELECT request_id, station_id, requested_at, json_extract(body, '$.{obj}') AS o FROM ok),
+l AS (SELECT *, [{lens}] AS lens FROM o),
+p AS (SELECT *, CAST(unnest(range(0, CAST(list_max(lens) AS BIGINT))) AS INTEGER) AS position FROM l
+      WHERE list_max(lens) > 0),
+v AS (SELECT *, json_extract_string(o, '$.time[' || position || ']') AS raw,
+        {time_rule} AS datetime, position < list_min(lens) AS long_enough FROM p)"""
+
+
+def _elem(field: str, t: str = "DOUBLE") -> str:
+    return f"TRY_CAST(json_extract(o, '$.{field}[' || position || ']') AS {t})"
+
+
+_HOURLY_TIME = ("CASE WHEN regexp_matches(raw, '^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2})?$') "
+                "THEN TRY_CAST(replace(raw, 'T', ' ') AS TIMESTAMP) END")
+_DAILY_TIME = ("CASE WHEN regexp_matches(raw, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') "
+               "THEN CAST(TRY_CAST(raw AS DATE) AS TIMESTAMP) END")
+
+
+def _sun(field: str) -> str:
+    s = f"json_extract_string(o, '$.{field}[' || position || ']')"
+    return (f"CASE WHEN regexp_matches({s}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}$') "
+            f"THEN TRY_CAST(replace({s}, 'T', ' ') AS TIMESTAMP) END")
+
+
+_HOURLY_POS = _archive_positions_sql("hourly", list(P.HOURLY_FIELDS), _HOURLY_TIME.replace(
+    "raw", "json_extract_string(o, '$.time[' || position || ']')"))
+_DAILY_POS = _archive_positions_sql("daily", list(P.DAILY_FIELDS), _DAILY_TIME.replace(
+    "raw", "json_extract_string(o, '$.time[' || position || ']')"))
+
+PARSE_ARCHIVE_HOURLY_SQL = f"""
+WITH {_HOURLY_POS}
+SELECT request_id, station_id, position, datetime,
+  {_elem('temperature_2m')} AS temperature, {_elem('relative_humidity_2m')} AS relative_humidity,
+  {_elem('apparent_temperature')} AS apparent_temperature,
+  {_elem('precipitation')} AS precipitation, {_elem('snowfall')} AS snowfall,
+  {_elem('surface_pressure')} AS pressure, {_elem('windspeed_10m')} AS wind_speed,
+  {_elem('winddirection_10m')} AS wind_direction,
+  CAST({_elem('weathercode')} AS INTEGER) AS weather_code
+FROM v WHERE datetime IS NOT NULL AND long_enough
+"""
+PARSE_ARCHIVE_DAILY_SQL = f"""
+WITH {_DAILY_POS}
+SELECT request_id, station_id, position, datetime,
+  CAST({_elem('weathercode')} AS INTEGER) AS weather_code,
+  {_elem('temperature_2m_max')} AS max_temperature,
+  {_elem('temperature_2m_min')} AS min_temperature,
+  {_elem('apparent_temperature_max')} AS mean_apparent_temp,
+  {_elem('precipitation_sum')} AS precipitation_sum, {_elem('snowfall_sum')} AS snowfall_sum,
+  {_elem('windspeed_10m_max')} AS max_wind_speed,
+  {_elem('winddirection_10m_dominant')} AS dominant_wind_dir,
+  {_sun('sunrise')} AS sunrise, {_sun('sunset')} AS sunset
+FROM v WHERE datetime IS NOT NULL AND long_enough
+"""
+PARSE_ISO_TIME_SQL = f"""
+WITH {_HOURLY_POS}
+SELECT request_id, position, raw, datetime FROM v
+WHERE position < coalesce(json_array_length(o, '$.time'), 0)
+"""
+NORMALIZE_SUN_TIMES_SQL = f"""
+WITH {_DAILY_POS}
+SELECT request_id, position, {_sun('sunrise')} AS sunrise, {_sun('sunset')} AS sunset FROM v
+"""
+QUARANTINE_PAYLOADS_SQL = f"""
+WITH hourly AS (
+  WITH {_HOURLY_POS}
+  SELECT 'archive' AS source, 'hourly' AS object, request_id AS record_id, position,
+    CASE WHEN datetime IS NULL THEN 'bad_timestamp' ELSE 'short_array' END AS reason
+  FROM v WHERE datetime IS NULL OR NOT long_enough),
+daily AS (
+  WITH {_DAILY_POS}
+  SELECT 'archive' AS source, 'daily' AS object, request_id AS record_id, position,
+    CASE WHEN datetime IS NULL THEN 'bad_timestamp' ELSE 'short_array' END AS reason
+  FROM v WHERE datetime IS NULL OR NOT long_enough),
+whole AS (
+  SELECT DISTINCT 'archive' AS source, 'response' AS object, request_id AS record_id,
+    CAST(NULL AS INTEGER) AS position,
+    CASE WHEN http_status <> 200 THEN 'http_error' ELSE 'bad_json' END AS reason
+  FROM archive_responses WHERE http_status <> 200 OR NOT json_valid(body)),
+polls AS (
+  SELECT DISTINCT 'current' AS source, 'poll' AS object, poll_id AS record_id,
+    CAST(NULL AS INTEGER) AS position,
+    CASE WHEN http_status <> 200 THEN 'http_error' WHEN NOT json_valid(body) THEN 'bad_json'
+         ELSE 'bad_timestamp' END AS reason
+  FROM primary_polls
+  WHERE http_status <> 200 OR NOT json_valid(body)
+     OR TRY_CAST(json_extract(body, '$.dt') AS BIGINT) IS NULL)
+SELECT * FROM whole UNION ALL SELECT * FROM hourly UNION ALL SELECT * FROM daily
+UNION ALL SELECT * FROM polls
+"""

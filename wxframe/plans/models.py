@@ -30,6 +30,7 @@ from wxframe.operators.modelprep import (
 )
 from wxframe.operators.series import OFFSET, RN, TOTAL, series_apply
 from wxframe.plans.features import DERIVED_COLUMNS, derived_features
+from wxframe.plans.sqltext import CLEAN_READINGS, PERIOD, SERIES_WINDOW
 from wxframe.session import apply_defaults, new_location
 from wxframe.sources.tables import read_table, scan_readings
 
@@ -372,3 +373,56 @@ def model_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
                           "c_pred", F.col("weather_code").alias("c_true"))
     return prediction_metrics(pairs)
 
+
+
+# ---- reference SQL (DuckDB) -----------------------------------------------
+
+_MODEL_LABELS = ("labels AS (SELECT code, min(label) AS label FROM condition_codes "
+                 "WHERE variant = 'model' GROUP BY code)")
+_ENCODED = f"""{CLEAN_READINGS}, {_MODEL_LABELS},
+d AS (SELECT c.id, c.station_id, c.datetime, l.label AS weather_description
+      FROM clean c LEFT JOIN labels l ON c.weather_code = l.code),
+vocab AS (SELECT label, CAST(row_number() OVER (ORDER BY label) - 1 AS INTEGER) AS idx
+          FROM (SELECT DISTINCT weather_description AS label FROM d
+                WHERE weather_description IS NOT NULL)),
+e AS (SELECT d.*, v.idx AS label_index FROM d LEFT JOIN vocab v
+      ON d.weather_description = v.label)"""
+ONE_HOT_PERIOD_SQL = f"""
+WITH p AS (SELECT id, station_id, datetime, {PERIOD} AS hp FROM readings)
+SELECT id, station_id, datetime,
+  CASE WHEN hp = 'Evening' THEN 1.0 ELSE 0.0 END AS hour_period_Evening,
+  CASE WHEN hp = 'Morning' THEN 1.0 ELSE 0.0 END AS hour_period_Morning,
+  CASE WHEN hp = 'Night' THEN 1.0 ELSE 0.0 END AS hour_period_Night
+FROM p
+"""
+LABEL_ENCODE_SQL = f"WITH {_ENCODED} SELECT * FROM e"
+LABEL_DECODE_SQL = f"""
+WITH {_ENCODED},
+k AS (SELECT count(*) AS k FROM vocab),
+s AS (SELECT e.id, CAST((e.label_index + 1) % k.k AS INTEGER) AS class_index
+      FROM e CROSS JOIN k)
+SELECT s.id, s.class_index, v.label FROM s LEFT JOIN vocab v ON s.class_index = v.idx
+"""
+MINMAX_SCALE_SQL = f"""
+WITH {CLEAN_READINGS},
+b AS (SELECT """ + ", ".join(f"min({c}) AS {c}_lo, max({c}) AS {c}_hi" for c in SCALED) + """
+      FROM clean)
+SELECT id, station_id, datetime, """ + ", ".join(
+    f"CASE WHEN {c}_hi = {c}_lo THEN CASE WHEN {c} IS NOT NULL THEN 0.0 END "
+    f"ELSE ({c} - {c}_lo) / ({c}_hi - {c}_lo) END AS {c}" for c in SCALED) + """
+FROM clean CROSS JOIN b
+"""
+MODEL_METRICS_SQL = f"""
+WITH {CLEAN_READINGS},
+p AS (SELECT station_id, temperature AS t, lag(temperature) OVER w AS tp,
+        weather_code AS c, lag(weather_code) OVER w AS cp
+      FROM clean WINDOW w AS ({SERIES_WINDOW})),
+g AS (SELECT station_id,
+        count(*) FILTER (WHERE t IS NOT NULL AND tp IS NOT NULL) AS pairs,
+        avg((tp - t) * (tp - t)) FILTER (WHERE t IS NOT NULL AND tp IS NOT NULL) AS mse,
+        count(*) FILTER (WHERE c IS NOT NULL AND cp IS NOT NULL) AS code_pairs,
+        avg(CASE WHEN c = cp THEN 1.0 ELSE 0.0 END)
+          FILTER (WHERE c IS NOT NULL AND cp IS NOT NULL) AS accuracy
+      FROM p GROUP BY station_id)
+SELECT * FROM g WHERE pairs > 0 OR code_pairs > 0
+"""

@@ -96,36 +96,39 @@ def _object_positions(df: DataFrame, obj: str, fields: dict[str, str | None],
                       time_parser) -> DataFrame:
     """One row per position of an archive object, with validity and reason.
 
-    Positions run over the longest array; a position is short when some
-    array of the object has no element there.
+    Each array is read from the payload once, its elements wrapped in a
+    one-field struct and all arrays zipped by position. Zipping pads shorter
+    arrays with NULL, and a wrapped present element is never NULL, so a NULL
+    wrapper marks a position some array does not reach. Positions run over
+    the longest array; all work stays linear in the array length.
     """
-    arrays = {}
+    wrapped = []
     for name in fields:
         t = "array<string>" if name in _STRING_FIELDS else "array<double>"
-        arrays[name] = _get(F.col("_v"), f"$.{obj}.{name}", t)
-    sizes = [F.coalesce(F.size(a), F.lit(0)) for a in arrays.values()]
-    longest, shortest = F.greatest(*sizes), F.least(*sizes)
-    positions = F.when(longest > 0, F.sequence(F.lit(0), longest - 1)).otherwise(
-        F.array().cast("array<int>"))
-    exploded = df.select("*", F.struct(*[a.alias(n) for n, a in arrays.items()]).alias("_a"),
-                         shortest.alias("_shortest"), F.explode(positions).alias("position"))
-    raw_time = F.get(F.col("_a.time"), F.col("position"))
+        arr = _get(F.col("_v"), f"$.{obj}.{name}", t)
+        wrapped.append(F.transform(arr, lambda x: F.struct(x.alias("v"))).alias(name))
+    exploded = df.select("*", F.posexplode(F.arrays_zip(*wrapped)).alias("position", "_e"))
+    raw_time = F.col("_e.time.v")
     values = {}
     for name, out in fields.items():
         if out is None:
             continue
-        elem = F.get(F.col(f"_a.{name}"), F.col("position"))
+        elem = F.col(f"_e.{name}.v")
         if name in ("sunrise", "sunset"):
             values[out] = parse_sun_time(elem)
         elif out == "weather_code":
             values[out] = elem.cast("int")
         else:
             values[out] = elem
+    short = F.lit(False)
+    for name in fields:
+        short = short | F.col(f"_e.{name}").isNull()
     dt = time_parser(raw_time)
     reason = (F.when(dt.isNull(), "bad_timestamp")
-              .when(F.col("position") >= F.col("_shortest"), "short_array"))
+              .when(short, "short_array"))
     return exploded.withColumns({"raw": raw_time, "datetime": dt, **values,
-                                 "reason": reason, "object": F.lit(obj)})
+                                 "reason": reason, "object": F.lit(obj),
+                                 "_in_time": F.col("_e.time").isNotNull()})
 
 
 def archive_responses_checked(responses: DataFrame) -> DataFrame:
@@ -171,7 +174,7 @@ def parse_archive_daily(responses: DataFrame) -> DataFrame:
 def archive_time_elements(responses: DataFrame) -> DataFrame:
     """Every hourly time string with its parsed value (NULL when it does not parse)."""
     return (archive_hourly_positions(responses)
-            .where(F.col("position") < F.size("_a.time"))
+            .where(F.col("_in_time"))
             .select("request_id", F.col("position").cast("int"), "raw", "datetime"))
 
 
