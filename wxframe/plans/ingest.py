@@ -243,7 +243,7 @@ def current_requests_job(spark: SparkSession, data_dir: str,
 _POLLS_OK = ("polls AS (SELECT DISTINCT * FROM primary_polls WHERE http_status = 200 "
              "AND json_valid(body) AND TRY_CAST(json_extract(body, '$.dt') AS BIGINT) "
              "IS NOT NULL)")
-_CURRENT = _POLLS_OK + """,
+CURRENT_SQL = _POLLS_OK + """,
 cur AS (SELECT poll_id, station_id, polled_at,
   to_timestamp(TRY_CAST(json_extract(body, '$.dt') AS BIGINT)) AS obs_utc,
   to_timestamp(TRY_CAST(json_extract(body, '$.sys.sunrise') AS BIGINT)) AS sunrise_utc,
@@ -259,7 +259,7 @@ cur AS (SELECT poll_id, station_id, polled_at,
   TRY_CAST(json_extract(body, '$.weather[0].id') AS INTEGER) AS weather_code,
   json_extract_string(body, '$.weather[0].description') AS description
 FROM polls)"""
-_PRECIP = """precip AS (SELECT DISTINCT poll_id, station_id,
+PRECIP_SQL = """precip AS (SELECT DISTINCT poll_id, station_id,
   CASE WHEN json_valid(body) THEN TRY_CAST(json_extract(body, '$.current.precip_mm') AS DOUBLE)
        END AS rain,
   CASE WHEN json_valid(body) THEN coalesce(TRY_CAST(json_extract(body, '$.current.snow_mm')
@@ -269,30 +269,30 @@ FROM precip_polls)"""
 _LOCAL = """loc AS (SELECT c.*, timezone(s.timezone, c.obs_utc) AS datetime
   FROM cur c LEFT JOIN stations s ON c.station_id = s.station_id)"""
 
-PARSE_CURRENT_SQL = f"WITH {_CURRENT} SELECT * EXCLUDE (polled_at) FROM cur"
-JSON_FIELD_DEFAULTS_SQL = f"WITH {_PRECIP} SELECT poll_id, station_id, rain, snow FROM precip"
+PARSE_CURRENT_SQL = f"WITH {CURRENT_SQL} SELECT * EXCLUDE (polled_at) FROM cur"
+JSON_FIELD_DEFAULTS_SQL = f"WITH {PRECIP_SQL} SELECT poll_id, station_id, rain, snow FROM precip"
 MERGE_PROVIDERS_SQL = f"""
-WITH {_CURRENT}, {_PRECIP}
+WITH {CURRENT_SQL}, {PRECIP_SQL}
 SELECT c.poll_id, c.station_id, c.obs_utc, c.temperature, p.rain, coalesce(p.snow, 0.0) AS snow,
   p.poll_id IS NOT NULL AS has_b
 FROM cur c LEFT JOIN (SELECT * FROM precip WHERE parsed) p
   ON c.station_id = p.station_id AND c.poll_id = p.poll_id
 """
 EPOCH_TO_TIMESTAMP_SQL = f"""
-WITH {_CURRENT}
+WITH {CURRENT_SQL}
 SELECT c.poll_id, c.station_id, timezone(s.timezone, c.obs_utc) AS datetime,
   timezone(s.timezone, c.sunrise_utc) AS sunrise, timezone(s.timezone, c.sunset_utc) AS sunset
 FROM cur c LEFT JOIN stations s ON c.station_id = s.station_id
 """
 COUNT_AT_TIMESTAMP_SQL = f"""
-WITH {_CURRENT}, {_LOCAL},
+WITH {CURRENT_SQL}, {_LOCAL},
 probes AS (SELECT DISTINCT station_id, datetime FROM loc WHERE datetime IS NOT NULL)
 SELECT p.station_id, p.datetime, count(r.id) AS stored_rows
 FROM probes p LEFT JOIN readings r ON r.station_id = p.station_id AND r.datetime = p.datetime
 GROUP BY p.station_id, p.datetime
 """
 INSERT_IF_ABSENT_SQL = f"""
-WITH {_CURRENT}, {_LOCAL},
+WITH {CURRENT_SQL}, {_LOCAL},
 firsts AS (SELECT poll_id, station_id, datetime FROM loc WHERE datetime IS NOT NULL
            QUALIFY row_number() OVER (PARTITION BY station_id, datetime
                                       ORDER BY polled_at, poll_id) = 1)
