@@ -133,8 +133,13 @@ def series_apply(df: DataFrame, compute: Compute, *, spec: SeriesSpec = DEFAULT_
         return frame if summary is None else frame.join(summary, [spec.key, BUCKET], "left")
 
     out = compute(with_summary(ranked), w, wd)
+
+    def in_input_order(frame: DataFrame) -> DataFrame:
+        added = [c for c in frame.columns if c not in df.columns]
+        return frame.select(*df.columns, *added)
+
     if not lookback:
-        return out.drop(BUCKET, RN)
+        return in_input_order(out.drop(BUCKET, RN))
 
     # Rows after the first `lookback` of a bucket only see their own bucket.
     body = out.where(F.col(RN) > lookback)
@@ -150,4 +155,4 @@ def series_apply(df: DataFrame, compute: Compute, *, spec: SeriesSpec = DEFAULT_
             .withColumn(HALO, F.lit(True)))
     fixed = (compute(with_summary(head.unionByName(halo)), w, wd)
              .where(~F.col(HALO)).drop(HALO))
-    return body.unionByName(fixed).drop(BUCKET, RN, RN_DESC)
+    return in_input_order(body.unionByName(fixed).drop(BUCKET, RN, RN_DESC))

@@ -114,8 +114,9 @@ def rolling_mean(df: DataFrame, measures: Sequence[str] = ROLLING_MEASURES, stri
 def pct_change(df: DataFrame, measures: Sequence[str] = CHANGE_MEASURES,
                spec: SeriesSpec = DEFAULT_SERIES) -> DataFrame:
     """Fractional change from the previous row, carrying the last value over gaps."""
-    return series_apply(df, change_columns({change_name(c): c for c in measures}), spec=spec,
-                        lookback=1, carry_forward=list(measures))
+    out = series_apply(df, change_columns({change_name(c): c for c in measures}), spec=spec,
+                       lookback=1, carry_forward=list(measures))
+    return out.drop(*[prev_value(c) for c in measures])
 
 
 def backward_fill(df: DataFrame, measures: Sequence[str],

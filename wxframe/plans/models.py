@@ -170,12 +170,14 @@ def _row_inputs(readings: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def sequence_samples(readings: DataFrame, codes: DataFrame, size: int = WINDOW,
-                     share: float = W.TRAIN_SHARE) -> DataFrame:
+                     share: float = W.TRAIN_SHARE, prev: bool = True,
+                     end: bool = False) -> DataFrame:
     """Per reading: the ``size`` rows before it (``x_prev``) and the ``size`` rows
     ending at it (``x_end``), with the split of the reading by its position.
 
     ``x_prev`` with this row as target is a training/test sample; ``x_end`` is
-    the window to score for the next, unseen reading.
+    the window to score for the next, unseen reading. Only the requested
+    windows are built: each multiplies the data by ``size``.
     """
     rows = _row_inputs(readings, codes)
 
@@ -183,14 +185,17 @@ def sequence_samples(readings: DataFrame, codes: DataFrame, size: int = WINDOW,
         seq = F.col(OFFSET) + F.col(RN)
         n_train = F.floor(F.col(TOTAL) * F.lit(share))
         f = feature_array(ROW_FEATURES)
-        return frame.withColumns({
+        cols = {
             "seq": seq,
             "split": F.when(seq <= n_train, "train").otherwise("test"),
             "f": f,
-            "x_prev": F.collect_list(f).over(w.rowsBetween(-size, -1)),
-            "x_end": F.collect_list(f).over(w.rowsBetween(-(size - 1), 0)),
             "prev_label": F.lag("label").over(w),
-        })
+        }
+        if prev:
+            cols["x_prev"] = F.collect_list(f).over(w.rowsBetween(-size, -1))
+        if end:
+            cols["x_end"] = F.collect_list(f).over(w.rowsBetween(-(size - 1), 0))
+        return frame.withColumns(cols)
 
     return series_apply(rows, compute, lookback=size, offsets=True, totals=True).drop(
         OFFSET, TOTAL)
@@ -307,7 +312,7 @@ def fit_condition_classifier_job(spark: SparkSession, data_dir: str) -> DataFram
         indexer = StringIndexer(inputCol="label", outputCol="label_index",
                                 stringOrderType="alphabetAsc", handleInvalid="keep")
         lr = LogisticRegression(featuresCol="features", labelCol="label_index",
-                                family="multinomial", maxIter=60, regParam=1e-3)
+                                family="multinomial", maxIter=25, regParam=1e-2)
         model = Pipeline(stages=[indexer, lr]).fit(data.where(F.col("split") == "train"))
         model.write().save(f"{base}/model")
         decoder = IndexToString(inputCol="prediction", outputCol="predicted",
@@ -327,7 +332,7 @@ def batch_predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
     regressor; each window is keyed by its last reading.
     """
     r, codes = _readings_and_codes(spark, data_dir)
-    samples = _persisted(sequence_samples(r, codes).where(F.col("seq") >= WINDOW))
+    samples = _persisted(sequence_samples(r, codes, end=True).where(F.col("seq") >= WINDOW))
     try:
         scaler = fit_row_scaler(samples)
         base = new_location(spark, "batch_predict")

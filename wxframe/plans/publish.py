@@ -69,9 +69,11 @@ def _fit_scaler(rows: DataFrame) -> DataFrame:
                     *[F.max(F.get("f", F.lit(i))).alias(f"hi{i}") for i in range(n)])
 
 
-def _vector(labels: list[str], horizon: int):
-    """Input vector: one block per horizon holding the scaled window, the
-    newest day's condition one-hot and a bias; other blocks are zero."""
+def _vector(labels: list[str], horizon: int, blocks: bool = True):
+    """Input vector: the scaled window, the newest day's condition one-hot and
+    a bias. With ``blocks`` there is one such block per horizon (the others
+    zero), giving each horizon its own weights; without, the horizon is a
+    one-hot suffix, which keeps the classifier small."""
     n = len(DAY_FEATURES)
 
     def scaled(v, i):
@@ -86,9 +88,12 @@ def _vector(labels: list[str], horizon: int):
                     F.array(*[F.when(F.col("label") == lab, 1.0).otherwise(0.0)
                               for lab in labels]),
                     F.array(F.lit(1.0)))
+    if not blocks:
+        hot = F.array(*[F.when(F.col("h") == h, 1.0).otherwise(0.0) for h in range(1, horizon + 1)])
+        return array_to_vector(F.concat(base, hot))
     zeros = F.transform(base, lambda _: F.lit(0.0))
-    blocks = [F.when(F.col("h") == h, base).otherwise(zeros) for h in range(1, horizon + 1)]
-    return array_to_vector(F.concat(*blocks))
+    parts = [F.when(F.col("h") == h, base).otherwise(zeros) for h in range(1, horizon + 1)]
+    return array_to_vector(F.concat(*parts))
 
 
 def forecast(readings: DataFrame, codes: DataFrame, horizon: int = HORIZON,
@@ -108,8 +113,10 @@ def forecast(readings: DataFrame, codes: DataFrame, horizon: int = HORIZON,
         # The condition vocabulary is bounded by the code dictionary.
         labels = [r[0] for r in train.where(F.col("desc").isNotNull()).select("desc").distinct()
                   .orderBy("desc").collect()]
-        design = (train.crossJoin(scaler).withColumn("features", _vector(labels, horizon))
-                  .select("features", "temp", "hum", "desc")
+        design = (train.crossJoin(scaler)
+                  .withColumns({"features": _vector(labels, horizon),
+                                "compact": _vector(labels, horizon, blocks=False)})
+                  .select("features", "compact", "temp", "hum", "desc")
                   .persist(StorageLevel.MEMORY_AND_DISK))
         models = {}
         for out, _ in TARGETS.items():
@@ -118,7 +125,7 @@ def forecast(readings: DataFrame, codes: DataFrame, horizon: int = HORIZON,
             models[out] = lr.fit(design.where(F.col(out).isNotNull()))
         indexer = StringIndexer(inputCol="desc", outputCol="desc_index",
                                 stringOrderType="alphabetAsc")
-        clf = LogisticRegression(featuresCol="features", labelCol="desc_index",
+        clf = LogisticRegression(featuresCol="compact", labelCol="desc_index",
                                  family="multinomial", maxIter=20, regParam=1e-2)
         models["desc"] = Pipeline(stages=[indexer, clf]).fit(
             design.where(F.col("desc").isNotNull()))
@@ -131,7 +138,9 @@ def forecast(readings: DataFrame, codes: DataFrame, horizon: int = HORIZON,
             F.col("k") == F.col("_last"))
         grid = newest.select("station_id", "day", "x", "label",
                              F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
-        scoring = grid.crossJoin(scaler).withColumn("features", _vector(labels, horizon))
+        scoring = grid.crossJoin(scaler).withColumns({
+            "features": _vector(labels, horizon),
+            "compact": _vector(labels, horizon, blocks=False)})
         temp = models["temp"].transform(scoring).select(
             "station_id", "h", F.col("prediction").alias("temp"))
         hum = models["hum"].transform(scoring).select(
