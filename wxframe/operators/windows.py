@@ -89,6 +89,21 @@ def change_columns(measures: Mapping[str, str]):
     return compute
 
 
+def window_of_rows(value, w, first: int, last: int):
+    """Array of ``value`` from ``first`` to ``last`` rows away (negative: before).
+
+    Built from offset functions (``lag``/``lead``), which read single rows
+    instead of re-aggregating a sliding frame for every row.
+    """
+    def at(k):
+        if k < 0:
+            return F.lag(value, -k).over(w)
+        if k > 0:
+            return F.lead(value, k).over(w)
+        return value
+    return F.array(*[at(k) for k in range(first, last + 1)])
+
+
 def combine(*steps):
     """Chain compute steps that share the same windows."""
     def compute(frame, w, wd):
@@ -178,9 +193,8 @@ def sequence_windows(df: DataFrame, features: Sequence[str], target: str, size:
         frame = _split_columns(frame, share)
         pos = F.when(F.col("split") == "train", F.col("_seq")).otherwise(
             F.col("_seq") - F.col("_n_train"))
-        x = F.collect_list(F.array(*[F.col(c).cast("double") for c in features])).over(
-            w.rowsBetween(-size, -1))
-        return frame.withColumns({"_pos": pos, "x": x})
+        f = F.array(*[F.col(c).cast("double") for c in features])
+        return frame.withColumns({"_pos": pos, "x": window_of_rows(f, w, -size, -1)})
     out = series_apply(df, compute, spec=spec, lookback=size, offsets=True, totals=True)
     return (out.where(F.col("_pos") > size)
             .select(spec.key, "split", *spec.order, "x", F.col(target).alias("y")))

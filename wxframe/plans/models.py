@@ -191,11 +191,13 @@ def sequence_samples(readings: DataFrame, codes: DataFrame, size: int = WINDOW,
             "f": f,
             "prev_label": F.lag("label").over(w),
         }
+        frame = frame.withColumns(cols)
+        windows = {}
         if prev:
-            cols["x_prev"] = F.collect_list(f).over(w.rowsBetween(-size, -1))
+            windows["x_prev"] = W.window_of_rows(F.col("f"), w, -size, -1)
         if end:
-            cols["x_end"] = F.collect_list(f).over(w.rowsBetween(-(size - 1), 0))
-        return frame.withColumns(cols)
+            windows["x_end"] = W.window_of_rows(F.col("f"), w, -(size - 1), 0)
+        return frame.withColumns(windows)
 
     return series_apply(rows, compute, lookback=size, offsets=True, totals=True).drop(
         OFFSET, TOTAL)
