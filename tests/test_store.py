@@ -33,7 +33,7 @@ def test_update_rejects_repeated_key(spark):
     table = spark.createDataFrame([(1, T0, True)], "id long, datetime timestamp_ntz, p boolean")
     updates = spark.createDataFrame([(1, T0, False), (1, T0, True)],
                                     "id long, datetime timestamp_ntz, q boolean")
-    with pytest.raises(PySparkException):
+    with pytest.raises(ValueError):
         update_by_key(table, updates, ["id", "datetime"], {"p": "q"}).collect()
 
 

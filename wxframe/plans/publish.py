@@ -182,3 +182,38 @@ def forecast_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = forecast(readings, codes, model_path=f"{base}/models")
     publish(rows, f"{base}/csv")
     return rows.select("station_id", "date", "desc", "temp", "hum")
+
+
+def forecast_backtest(readings: DataFrame, codes: DataFrame, hold_days: int = HORIZON,
+                      horizon: int = HORIZON) -> DataFrame:
+    """Forecast with each station's newest ``hold_days`` held back and score it.
+
+    Per station: dates compared, temperature and humidity mean squared error,
+    share of condition labels hit, and the error of the training mean beside
+    them. The truth of a date is its last reading.
+    """
+    as_of = readings.groupBy("station_id").agg(F.to_date(F.max("datetime")).alias("_as_of"))
+    held = (readings.join(as_of, "station_id")
+            .where(F.to_date("datetime") <= F.date_sub("_as_of", hold_days)).drop("_as_of"))
+    predicted = forecast(held, codes, horizon)
+    truth = describe_weather_code(daily_last(readings), codes, MODEL_VARIANT, out="label").select(
+        "station_id", F.col("day").alias("date"), F.col("temperature").alias("t_true"),
+        F.col("relative_humidity").alias("h_true"), F.col("label").alias("d_true"))
+    base = daily_last(held).agg(F.avg("temperature").alias("t_mean"),
+                                F.avg("relative_humidity").alias("h_mean"))
+    pairs = predicted.join(truth, ["station_id", "date"]).crossJoin(F.broadcast(base))
+    return pairs.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg((F.col("temp") - F.col("t_true")) ** 2).alias("temp_mse"),
+        F.avg((F.col("hum") - F.col("h_true")) ** 2).alias("hum_mse"),
+        F.avg(F.when(F.col("d_true").isNotNull(),
+                     (F.col("desc") == F.col("d_true")).cast("double"))).alias("desc_accuracy"),
+        F.avg((F.col("t_mean") - F.col("t_true")) ** 2).alias("mean_temp_mse"),
+        F.avg((F.col("h_mean") - F.col("h_true")) ** 2).alias("mean_hum_mse"))
+
+
+def forecast_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day forecast quality per station with the newest week held back."""
+    apply_defaults(spark)
+    return forecast_backtest(scan_readings(spark, data_dir),
+                             read_table(spark, data_dir, "condition_codes"))
