@@ -314,7 +314,7 @@ def fit_condition_classifier_job(spark: SparkSession, data_dir: str) -> DataFram
         indexer = StringIndexer(inputCol="label", outputCol="label_index",
                                 stringOrderType="alphabetAsc", handleInvalid="keep")
         lr = LogisticRegression(featuresCol="features", labelCol="label_index",
-                                family="multinomial", maxIter=25, regParam=1e-2)
+                                family="multinomial", maxIter=25, regParam=0.1)
         model = Pipeline(stages=[indexer, lr]).fit(data.where(F.col("split") == "train"))
         model.write().save(f"{base}/model")
         decoder = IndexToString(inputCol="prediction", outputCol="predicted",
