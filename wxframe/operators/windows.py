@@ -90,18 +90,10 @@ def change_columns(measures: Mapping[str, str]):
 
 
 def window_of_rows(value, w, first: int, last: int):
-    """Array of ``value`` from ``first`` to ``last`` rows away (negative: before).
-
-    Built from offset functions (``lag``/``lead``), which read single rows
-    instead of re-aggregating a sliding frame for every row.
-    """
-    def at(k):
-        if k < 0:
-            return F.lag(value, -k).over(w)
-        if k > 0:
-            return F.lead(value, k).over(w)
-        return value
-    return F.array(*[at(k) for k in range(first, last + 1)])
+    """Array of ``value`` over the rows ``first`` .. ``last`` away (negative:
+    before), oldest first. ``value`` must never be NULL (wrap scalars in an
+    array), since ``collect_list`` skips NULLs."""
+    return F.collect_list(value).over(w.rowsBetween(first, last))
 
 
 def combine(*steps):

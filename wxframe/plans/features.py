@@ -251,18 +251,21 @@ def enrich_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_unprocessed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features for rows not yet processed, computed over full history, then flagged.
 
-    The new snapshot holds the updated rows in ``updated/`` and all other rows,
-    unchanged, in ``unchanged/``; a second run over it finds no targets.
+    The new snapshot is one table partitioned by ``part``: ``updated`` holds
+    the targets with their features and the flag set, ``unchanged`` every
+    other row as stored. A second run over the snapshot finds no targets.
     """
     r, codes = _readings_and_codes(spark, data_dir)
     table = derived_features(r, codes)
-    target = F.col("is_processed") == F.lit(False)
+    target = F.coalesce(F.col("is_processed") == F.lit(False), F.lit(False))
+    snapshot = table.withColumns({
+        **{c: F.when(target, F.col(c)) for c in DERIVED_COLUMNS},
+        "is_processed": F.when(target, F.lit(True)).otherwise(F.col("is_processed")),
+        "part": F.when(target, "updated").otherwise("unchanged"),
+    })
     path = new_location(spark, "readings_processed")
-    write_snapshot(table.where(target).withColumn("is_processed", F.lit(True)),
-                   f"{path}/updated")
-    untouched = r.where(~target | F.col("is_processed").isNull())
-    write_snapshot(untouched, f"{path}/unchanged")
-    return (spark.read.parquet(f"{path}/updated")
+    write_snapshot(snapshot, path, partition_by=["part"])
+    return (spark.read.parquet(path).where(F.col("part") == "updated")
             .select(*KEYS, *DERIVED_COLUMNS, "is_processed"))
 
 

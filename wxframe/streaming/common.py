@@ -12,6 +12,12 @@ def batch_dir(root: str, batch_id: int) -> str:
     return f"{root}/{BATCH_COLUMN}={batch_id}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch's output; a replay of the batch overwrites it."""
     df.write.mode("overwrite").parquet(batch_dir(root, batch_id))

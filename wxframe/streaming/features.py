@@ -22,7 +22,9 @@ from wxframe.operators.series import prev_value, series_apply
 from wxframe.plans.sqltext import CLEAN_READINGS, SERIES_WINDOW
 from wxframe.session import apply_defaults, new_location
 from wxframe.sources.tables import READINGS_SCHEMA, clean_measures, table_path
-from wxframe.streaming.common import file_stream, read_batches, run_stream, write_batch
+from wxframe.streaming.common import (
+    batch_dir, file_stream, path_exists, read_batches, run_stream, write_batch,
+)
 
 FEATURES = ["temperature_lag_1", "temperature_rolling_mean_3", "temperature_pct_change"]
 HISTORY = 2
@@ -49,17 +51,11 @@ LATE_SCHEMA = T.StructType([
 
 
 def _latest_state(spark: SparkSession, sink: str, batch_id: int) -> DataFrame:
-    """The state written by the newest batch before ``batch_id``."""
-    try:
-        all_states = spark.read.schema(
-            T.StructType([*STATE_SCHEMA.fields, T.StructField("batch", T.LongType())])
-        ).parquet(f"{sink}/state")
-    except Exception:
+    """The state written by the batch before ``batch_id`` (ids are contiguous)."""
+    previous = batch_dir(f"{sink}/state", batch_id - 1)
+    if batch_id == 0 or not path_exists(spark, previous):
         return spark.createDataFrame([], STATE_SCHEMA)
-    earlier = all_states.where(F.col("batch") < batch_id)
-    last = earlier.agg(F.max("batch").alias("_b"))
-    return earlier.join(F.broadcast(last), F.col("batch") == F.col("_b")).select(
-        *STATE_SCHEMA.fieldNames())
+    return spark.read.schema(STATE_SCHEMA).parquet(previous)
 
 
 def feature_batch(batch: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
