@@ -85,7 +85,8 @@ def test_current_first_weather_entry(spark):
         (3, 5, at, 200, json.dumps(no_time)), (4, 5, at, 404, json.dumps(body)),
     ], PRIMARY_POLLS_SCHEMA)
     got = {r.poll_id: r for r in P.parse_current(df).collect()}
-    assert sorted(got) == [1, 2]
+    assert sorted(got) == [1, 2, 3]
+    assert got[3].obs_utc is None and got[3].temperature == 21.0
     assert got[1].weather_code == 500 and got[1].description == "Light Rain "
     assert got[1].relative_humidity == 40.0
     assert got[2].weather_code is None and got[2].description is None

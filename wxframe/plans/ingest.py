@@ -179,7 +179,8 @@ def archive_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_rows(polls: DataFrame, polls_b: DataFrame, stations: DataFrame) -> DataFrame:
     """Current observation rows from paired provider A and B polls."""
-    merged = P.merge_providers(P.parse_current(polls), P.precip_fields(polls_b))
+    current = P.parse_current(polls).where(F.col("obs_utc").isNotNull())
+    merged = P.merge_providers(current, P.precip_fields(polls_b))
     local = local_times(merged, stations, {"obs_utc": "datetime", "sunrise_utc": "sunrise",
                                            "sunset_utc": "sunset"})
     return local.withColumns({
@@ -241,8 +242,7 @@ def current_requests_job(spark: SparkSession, data_dir: str,
 # ---- reference SQL (DuckDB) -----------------------------------------------
 
 _POLLS_OK = ("polls AS (SELECT DISTINCT * FROM primary_polls WHERE http_status = 200 "
-             "AND json_valid(body) AND TRY_CAST(json_extract(body, '$.dt') AS BIGINT) "
-             "IS NOT NULL)")
+             "AND json_valid(body))")
 CURRENT_SQL = _POLLS_OK + """,
 cur AS (SELECT poll_id, station_id, polled_at,
   to_timestamp(TRY_CAST(json_extract(body, '$.dt') AS BIGINT)) AS obs_utc,

@@ -211,12 +211,14 @@ CURRENT_COLUMNS = ["obs_utc", "sunrise_utc", "sunset_utc", "temperature", "appar
 
 
 def parse_current(polls: DataFrame) -> DataFrame:
-    """One row per accepted provider A poll with the flattened fields.
+    """One row per provider A poll with status 200 and a JSON body.
 
     The condition code and text come from the first ``weather`` entry; an
-    empty list gives NULL. A poll without ``dt`` is rejected.
+    empty list or a missing field gives NULL, a missing ``dt`` included
+    (loads skip such polls; the quarantine lists them as ``bad_timestamp``).
     """
-    ok = polls_checked(polls).where(F.col("reason").isNull())
+    df = with_payload(once_per(polls, "poll_id"))
+    ok = df.where(response_status(df).isNull())
     return ok.select("poll_id", "station_id", "polled_at",
                      *[c.alias(n) for n, c in current_fields().items()])
 
