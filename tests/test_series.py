@@ -104,3 +104,19 @@ def test_late_arrivals_independent_of_id_ranges(spark, small_dir):
     b = W.late_arrivals(r, id_bucket_width=1 << 40)
     assert rows(a) == rows(b)
     assert a.count() > 0
+
+
+def test_auto_buckets_split_only_dense_stations(spark):
+    """A dense station gets hour buckets, a sparse one day buckets; both exact."""
+    start = dt.datetime(2024, 3, 1)
+    dense = [(7, i, start + dt.timedelta(seconds=40 * i), float(i % 11) if i % 4 else None)
+             for i in range(4000)]
+    sparse = [(8, 10_000 + i, start + dt.timedelta(hours=i), float(i)) for i in range(60)]
+    df = spark.createDataFrame(dense + sparse, "station_id long, id long, "
+                                               "datetime timestamp_ntz, temperature double")
+    auto = SeriesSpec(bucket="auto", dense_rows_per_day=1000)
+    assert auto.resolved(df).dense == (7,)
+    for op in (lambda d, s: W.pct_change(d, ["temperature"], s),
+               lambda d, s: W.backward_fill(d, ["temperature"], s),
+               lambda d, s: W.with_position(d, s)):
+        assert rows(op(df, auto)) == rows(op(df, WHOLE))

@@ -46,13 +46,39 @@ def next_value(c: str) -> str:
     return f"_next_{c}"
 
 
+# With bucket='auto', a station with more rows than this on some day gets
+# hour buckets; more than MAX_DENSE such stations switch everything to hours.
+DENSE_ROWS_PER_DAY = 100_000
+MAX_DENSE = 10_000
+
+
 @dataclass(frozen=True)
 class SeriesSpec:
-    """Which column keys a series, how it is ordered and how it is bucketed."""
+    """Which column keys a series, how it is ordered and how it is bucketed.
+
+    ``bucket`` is 'hour', 'day', 'month', 'all' (no split) or 'auto': day
+    buckets, except hour buckets for stations dense enough that one of their
+    days would make a task too large.
+    """
 
     key: str = "station_id"
     order: tuple[str, ...] = ("datetime", "id")
-    bucket: str = "day"  # 'hour', 'day', 'month' or 'all'
+    bucket: str = "day"
+    dense_rows_per_day: int = DENSE_ROWS_PER_DAY
+
+    def resolved(self, df: DataFrame) -> "SeriesSpec":
+        """For 'auto', find the dense stations with one partial aggregate over
+        two columns; at most ``MAX_DENSE`` ids reach the driver."""
+        if self.bucket != "auto":
+            return self
+        t = F.col(self.order[0])
+        dense = (df.groupBy(self.key, F.to_date(t).alias("_d")).count()
+                 .where(F.col("count") > self.dense_rows_per_day)
+                 .select(self.key).distinct().limit(MAX_DENSE + 1).collect())
+        if len(dense) > MAX_DENSE:
+            return SeriesSpec(self.key, self.order, "hour", self.dense_rows_per_day)
+        return _DenseSplit(self.key, self.order, "auto", self.dense_rows_per_day,
+                           tuple(r[0] for r in dense))
 
     def bucket_expr(self) -> Column:
         t = F.col(self.order[0])
@@ -73,7 +99,23 @@ class SeriesSpec:
         return Window.partitionBy(self.key, BUCKET).orderBy(*[F.desc(c) for c in self.order])
 
 
-DEFAULT_SERIES = SeriesSpec()
+@dataclass(frozen=True)
+class _DenseSplit(SeriesSpec):
+    dense: tuple = ()
+
+    def resolved(self, df: DataFrame) -> SeriesSpec:
+        return self
+
+    def bucket_expr(self) -> Column:
+        t = F.col(self.order[0])
+        day = F.to_date(t).cast("timestamp_ntz")
+        if not self.dense:
+            return day
+        hour = F.date_trunc("hour", t).cast("timestamp_ntz")
+        return F.when(F.col(self.key).isin(list(self.dense)), hour).otherwise(day)
+
+
+DEFAULT_SERIES = SeriesSpec(bucket="auto")
 
 Compute = Callable[[DataFrame, WindowSpec, WindowSpec], DataFrame]
 
@@ -122,6 +164,7 @@ def series_apply(df: DataFrame, compute: Compute, *, spec: SeriesSpec = DEFAULT_
         raise ValueError("look-ahead carries cannot be combined with look-back halos")
     # Halo unions feed further windows; see session.DEFAULT_CONF.
     df.sparkSession.conf.set("spark.sql.unionOutputPartitioning", "false")
+    spec = spec.resolved(df)
     base = df.withColumn(BUCKET, spec.bucket_expr())
     summary = _bucket_summary(base, spec, carry_forward, carry_backward, offsets, totals)
     w, wd = spec.within(), spec.within_desc()
