@@ -248,6 +248,22 @@ def enrich_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(*KEYS, *DERIVED_COLUMNS, "is_processed"))
 
 
+def processed_snapshot(readings: DataFrame, codes: DataFrame) -> DataFrame:
+    """The table after enriching unprocessed rows, with a ``part`` column.
+
+    Targets (flag false; NULL and true are not targets) get their features,
+    computed over full history, and the flag set (``part='updated'``); all
+    other rows keep their stored values (``part='unchanged'``).
+    """
+    table = derived_features(readings, codes)
+    target = F.coalesce(F.col("is_processed") == F.lit(False), F.lit(False))
+    return table.withColumns({
+        **{c: F.when(target, F.col(c)) for c in DERIVED_COLUMNS},
+        "is_processed": F.when(target, F.lit(True)).otherwise(F.col("is_processed")),
+        "part": F.when(target, "updated").otherwise("unchanged"),
+    })
+
+
 def enrich_unprocessed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features for rows not yet processed, computed over full history, then flagged.
 
@@ -256,15 +272,8 @@ def enrich_unprocessed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     other row as stored. A second run over the snapshot finds no targets.
     """
     r, codes = _readings_and_codes(spark, data_dir)
-    table = derived_features(r, codes)
-    target = F.coalesce(F.col("is_processed") == F.lit(False), F.lit(False))
-    snapshot = table.withColumns({
-        **{c: F.when(target, F.col(c)) for c in DERIVED_COLUMNS},
-        "is_processed": F.when(target, F.lit(True)).otherwise(F.col("is_processed")),
-        "part": F.when(target, "updated").otherwise("unchanged"),
-    })
     path = new_location(spark, "readings_processed")
-    write_snapshot(snapshot, path, partition_by=["part"])
+    write_snapshot(processed_snapshot(r, codes), path, partition_by=["part"])
     return (spark.read.parquet(path).where(F.col("part") == "updated")
             .select(*KEYS, *DERIVED_COLUMNS, "is_processed"))
 
