@@ -120,3 +120,23 @@ def test_auto_buckets_split_only_dense_stations(spark):
                lambda d, s: W.backward_fill(d, ["temperature"], s),
                lambda d, s: W.with_position(d, s)):
         assert rows(op(df, auto)) == rows(op(df, WHOLE))
+
+
+def test_results_do_not_depend_on_partitioning(spark, small_dir):
+    from wxframe.plans.features import window_features
+    r = scan_readings(spark, small_dir)
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        few = rows(window_features(r.repartition(2)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert few == rows(window_features(r.repartition(11)))
+
+
+def test_stations_do_not_affect_each_other(spark, small_dir):
+    from wxframe.plans.features import window_features
+    r = scan_readings(spark, small_dir)
+    station = r.select("station_id").first()[0]
+    alone = window_features(r.where(F.col("station_id") == station))
+    together = window_features(r).where(F.col("station_id") == station)
+    assert rows(alone) == rows(together)
