@@ -36,7 +36,9 @@ OTHER = "(other sources)"
 TRUST = 0.95
 # Targets are token shares to this power: below 1, small sources gain.
 TEMPERATURE = 0.7
-PASSES, TOLERANCE = 40, 1e-4
+PASSES, TOLERANCE = 40, 1e-3
+# With rates of at most 1 every source keeps this much room below its own tokens.
+ROOM = 0.95
 
 
 def _features(text: Column) -> Column:
@@ -102,15 +104,19 @@ def fit_rates(members: DataFrame, weights: list[float], max_rate: float,
         *[F.coalesce(F.sum(tokens * s * s), F.lit(0.0)) for s in share]).first()
     present, own = list(have)[:count], list(have)[count:]
     total = sum(weights) or 1.0
-    scale = (min([p / w for p, w in zip(present, weights) if w > 0], default=0.0) * total
+    scale = (ROOM * min([p / w for p, w in zip(present, weights) if w > 0], default=0.0) * total
              if max_rate <= 1 else sum(present))
     targets = [scale * w / total for w in weights]
-    steps, reached = [0.0] * count, present
+    steps, reached, before = [0.0] * count, present, math.inf
+    # A source's own tokens scale its steps; sources hardly anyone belongs to stay put.
+    least = TOLERANCE * sum(present)
     for _ in range(passes if sum(present) else 0):
         miss = [r - t for r, t in zip(reached, targets)]
-        if max(map(abs, miss)) <= TOLERANCE * sum(present):
-            break
-        steps = [s + m / max(o, 1e-9) if o else s for s, m, o in zip(steps, miss, own)]
+        worst = max(map(abs, miss))
+        if worst <= TOLERANCE * sum(present) or worst > 0.98 * before:
+            break  # met, or as near as the bounds allow
+        before = worst
+        steps = [s + m / max(o, least) for s, m, o in zip(steps, miss, own)]
         rate = _rate(steps, max_rate)
         reached = list(members.agg(*[F.sum(tokens * rate * s) for s in share]).first())
     return steps, reached

@@ -34,7 +34,7 @@ STEM_LETTERS = (4, 12)
 FUZZY_LETTERS = 6
 # A stem must be this much more frequent among toxic documents, with a
 # log-likelihood ratio that chance does not reach among millions of stems.
-MIN_RATIO, MIN_EVIDENCE = 10, 30
+MIN_RATIO, MIN_EVIDENCE = 10, 25
 CONTEXT_WORDS = 20
 THRESHOLD = 0.7
 
