@@ -23,6 +23,8 @@ lengths     binary         number of ids each rule expands to, 32-bit
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -46,6 +48,10 @@ BLOCK_TOKENS = 1 << 19
 ROUNDS, ROUND_RULES, MIN_COUNT = 6, 4096, 8
 BINS = 1 << 20
 
+# Lower-case Latin letters with at most one closing mark, which is split off.
+PLAIN_WORD = re.compile("([a-zß-öø-ÿ]+)([.,]?)").fullmatch
+PLAIN_ASCII = re.compile("[a-z]+").fullmatch
+
 BLOCKS = ("part int, block int, before long, n_ids long, doc_ids array<long>, symbols binary, "
           "ends binary, rules binary, lengths binary")
 
@@ -157,11 +163,23 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         if self.tokenizer.get_vocab_size() > FIRST_RULE:
             raise ValueError("the vocabulary has too many ids for this format")
-        self.memo = Memo(self._word, 1 << 17)
+        self.model = self.tokenizer.model
+        self.memo = Memo(self._word, 1 << 18)
+        self.letters = Memo(self._packed, 1 << 17)
 
     def _word(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        text = word.decode()
+        plain = PLAIN_WORD(text.lower())
+        if plain:  # case and a closing mark don't change the ids of the letters
+            return b"".join([self.letters[part] for part in plain.groups() if part])
+        return self._packed(text)
+
+    def _packed(self, text: str) -> bytes:
+        if PLAIN_ASCII(text):  # nothing to normalise or split
+            ids = [token.id for token in self.model.tokenize(text)]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: bytes | None) -> np.ndarray:
         """Ids of a UTF-8 text with the end id."""
