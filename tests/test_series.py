@@ -106,20 +106,34 @@ def test_late_arrivals_independent_of_id_ranges(spark, small_dir):
     assert a.count() > 0
 
 
-def test_auto_buckets_split_only_dense_stations(spark):
-    """A dense station gets hour buckets, a sparse one day buckets; both exact."""
-    start = dt.datetime(2024, 3, 1)
-    dense = [(7, i, start + dt.timedelta(seconds=40 * i), float(i % 11) if i % 4 else None)
-             for i in range(4000)]
-    sparse = [(8, 10_000 + i, start + dt.timedelta(hours=i), float(i)) for i in range(60)]
-    df = spark.createDataFrame(dense + sparse, "station_id long, id long, "
-                                               "datetime timestamp_ntz, temperature double")
-    auto = SeriesSpec(bucket="auto", dense_rows_per_day=1000)
-    assert auto.resolved(df).dense == (7,)
-    for op in (lambda d, s: W.pct_change(d, ["temperature"], s),
-               lambda d, s: W.backward_fill(d, ["temperature"], s),
-               lambda d, s: W.with_position(d, s)):
-        assert rows(op(df, auto)) == rows(op(df, WHOLE))
+def test_building_a_plan_starts_no_job(spark):
+    df = spark.createDataFrame([(1, 1, dt.datetime(2024, 1, 1), 1.0)],
+                               "station_id long, id long, datetime timestamp_ntz, temperature double")
+    sc = spark.sparkContext
+    sc.setJobGroup("plan-only", "series plans")
+    W.pct_change(W.lag_features(df, ["temperature"]), ["temperature"])
+    assert not sc.statusTracker().getJobIdsForGroup("plan-only")
+    sc.setLocalProperty("spark.jobGroup.id", None)
+
+
+@pytest.mark.parametrize("union_partitioning", ["true", "false"])
+def test_chained_windows_whatever_the_union_setting(spark, union_partitioning):
+    start = dt.datetime(2024, 1, 30)
+    data = [(s, i, start + dt.timedelta(hours=7 * i), float(i % 11) if i % 4 else None)
+            for s in (1, 2) for i in range(60)]
+    df = spark.createDataFrame(data, "station_id long, id long, datetime timestamp_ntz, "
+                                     "temperature double")
+    before = spark.conf.get("spark.sql.unionOutputPartitioning")
+    spark.conf.set("spark.sql.unionOutputPartitioning", union_partitioning)
+    try:
+        def chain(spec):
+            out = W.lag_features(df, ["temperature"], spec)
+            out = W.rolling_mean(out, ["temperature"], True, spec)
+            return rows(W.pct_change(out, ["temperature"], spec))
+        got = chain(SeriesSpec(bucket="day"))
+        assert len(got) == len(data) and got == chain(SeriesSpec()) == chain(WHOLE)
+    finally:
+        spark.conf.set("spark.sql.unionOutputPartitioning", before)
 
 
 def test_results_do_not_depend_on_partitioning(spark, small_dir):

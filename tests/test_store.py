@@ -7,7 +7,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from wxframe.operators.store import (
@@ -75,8 +74,8 @@ def test_coerce_timestamps_fails_on_missing_datetime(spark, small_dir, monkeypat
     r = scan_readings(spark, small_dir).limit(3).withColumn("datetime", F.lit(None).cast(
         "timestamp_ntz"))
     monkeypatch.setattr(tbl, "read_table", lambda *_: r)
-    with pytest.raises(PySparkException):
-        tbl.coerce_timestamps_job(spark, small_dir).collect()
+    with pytest.raises(ValueError):
+        tbl.coerce_timestamps_job(spark, small_dir)
 
 
 def test_loads_are_repeatable(spark, small_dir):

@@ -38,9 +38,14 @@ def parse_iso_date(s: Column | str) -> Column:
     return _checked(_col(s), _ISO_DATE, "date")
 
 
+# The seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
 def epoch_to_utc(seconds: Column | str) -> Column:
-    """Unix seconds as a UTC instant (``timestamp``)."""
-    return F.timestamp_seconds(_col(seconds).cast("long"))
+    """Unix seconds as a UTC instant (``timestamp``); outside years 1 to 9999 NULL."""
+    value = _col(seconds).cast("long")
+    return F.timestamp_seconds(F.when(value.between(FIRST_SECOND, LAST_SECOND), value))
 
 
 def epoch_to_local(seconds: Column | str, tz: Column | str) -> Column:
@@ -49,7 +54,8 @@ def epoch_to_local(seconds: Column | str, tz: Column | str) -> Column:
     The UTC wall time is built without the session time zone, then shifted
     with the zone's rules. A NULL zone or NULL seconds give NULL.
     """
-    utc_wall = F.timestamp_add("SECOND", _col(seconds).cast("long"),
+    utc_wall = F.timestamp_add("SECOND", F.when(
+        _col(seconds).cast("long").between(FIRST_SECOND, LAST_SECOND), _col(seconds).cast("long")),
                                F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return F.convert_timezone(F.lit("UTC"), _col(tz), utc_wall)
 

@@ -4,13 +4,13 @@ A station's series is ordered by ``(datetime, id)`` and frames count rows,
 not time. The obvious plan, ``Window.partitionBy("station_id")``, sends a
 whole station to one task; one busy station can hold a third of all rows, so
 that task would dominate the job. Instead each series is cut into time
-buckets (a day by default) and windows run per ``(station_id, bucket)``:
+buckets (a month by default) and windows run per ``(station_id, bucket)``:
 
 * **Look-back frames** (lags, 3-row means, 10-row sequences) need the last
   ``k`` rows before a bucket. Those rows are copied into the bucket ("halo")
-  and only the first ``k`` rows of each bucket are recomputed with them. Rows
-  to copy are found on the tail table (at most ``k`` rows per bucket), whose
-  size depends on the number of buckets, not on the number of readings.
+  before its window runs and dropped afterwards. Rows to copy are found on the
+  tail table (at most ``k`` rows per bucket), whose size depends on the number
+  of buckets, not on the number of readings.
 * **Carried values** (the last present value before a bucket, the next present
   value after it, the number of rows before it, the station's row count) come
   from a per-bucket summary built with a partial aggregate and a window over
@@ -46,39 +46,17 @@ def next_value(c: str) -> str:
     return f"_next_{c}"
 
 
-# With bucket='auto', a station with more rows than this on some day gets
-# hour buckets; more than MAX_DENSE such stations switch everything to hours.
-DENSE_ROWS_PER_DAY = 100_000
-MAX_DENSE = 10_000
-
-
 @dataclass(frozen=True)
 class SeriesSpec:
     """Which column keys a series, how it is ordered and how it is bucketed.
 
-    ``bucket`` is 'hour', 'day', 'month', 'all' (no split) or 'auto': day
-    buckets, except hour buckets for stations dense enough that one of their
-    days would make a task too large.
+    ``bucket`` is 'hour', 'day', 'month' or 'all' (no split). A station that
+    reports every second has 2.7 million rows a month, which one task can sort.
     """
 
     key: str = "station_id"
     order: tuple[str, ...] = ("datetime", "id")
-    bucket: str = "day"
-    dense_rows_per_day: int = DENSE_ROWS_PER_DAY
-
-    def resolved(self, df: DataFrame) -> "SeriesSpec":
-        """For 'auto', find the dense stations with one partial aggregate over
-        two columns; at most ``MAX_DENSE`` ids reach the driver."""
-        if self.bucket != "auto":
-            return self
-        t = F.col(self.order[0])
-        dense = (df.groupBy(self.key, F.to_date(t).alias("_d")).count()
-                 .where(F.col("count") > self.dense_rows_per_day)
-                 .select(self.key).distinct().limit(MAX_DENSE + 1).collect())
-        if len(dense) > MAX_DENSE:
-            return SeriesSpec(self.key, self.order, "hour", self.dense_rows_per_day)
-        return _DenseSplit(self.key, self.order, "auto", self.dense_rows_per_day,
-                           tuple(r[0] for r in dense))
+    bucket: str = "month"
 
     def bucket_expr(self) -> Column:
         t = F.col(self.order[0])
@@ -99,23 +77,7 @@ class SeriesSpec:
         return Window.partitionBy(self.key, BUCKET).orderBy(*[F.desc(c) for c in self.order])
 
 
-@dataclass(frozen=True)
-class _DenseSplit(SeriesSpec):
-    dense: tuple = ()
-
-    def resolved(self, df: DataFrame) -> SeriesSpec:
-        return self
-
-    def bucket_expr(self) -> Column:
-        t = F.col(self.order[0])
-        day = F.to_date(t).cast("timestamp_ntz")
-        if not self.dense:
-            return day
-        hour = F.date_trunc("hour", t).cast("timestamp_ntz")
-        return F.when(F.col(self.key).isin(list(self.dense)), hour).otherwise(day)
-
-
-DEFAULT_SERIES = SeriesSpec(bucket="auto")
+DEFAULT_SERIES = SeriesSpec()
 
 Compute = Callable[[DataFrame, WindowSpec, WindowSpec], DataFrame]
 
@@ -162,40 +124,28 @@ def series_apply(df: DataFrame, compute: Compute, *, spec: SeriesSpec = DEFAULT_
     """
     if lookback and carry_backward:
         raise ValueError("look-ahead carries cannot be combined with look-back halos")
-    # Halo unions feed further windows; see session.DEFAULT_CONF.
-    df.sparkSession.conf.set("spark.sql.unionOutputPartitioning", "false")
-    spec = spec.resolved(df)
     base = df.withColumn(BUCKET, spec.bucket_expr())
     summary = _bucket_summary(base, spec, carry_forward, carry_backward, offsets, totals)
     w, wd = spec.within(), spec.within_desc()
-    ranked = base.withColumn(RN, F.row_number().over(w))
+    frame = base
+    if lookback:
+        # The last rows of each bucket go into the buckets that reach back to them.
+        tail = (base.withColumn(RN_DESC, F.row_number().over(wd))
+                .where(F.col(RN_DESC) <= lookback).drop(RN_DESC))
+        reach = Window.partitionBy(spec.key).orderBy(*spec.order).rowsBetween(1, lookback)
+        halo = (tail
+                .withColumn("_targets", F.array_distinct(F.collect_list(BUCKET).over(reach)))
+                .withColumn("_targets", F.filter("_targets", lambda b: b != F.col(BUCKET)))
+                .withColumn(BUCKET, F.explode("_targets"))
+                .drop("_targets"))
+        frame = base.withColumn(HALO, F.lit(False)).unionByName(halo.withColumn(HALO, F.lit(True)))
+    if summary is not None:
+        frame = frame.join(summary, [spec.key, BUCKET], "left")
+    own = F.count_if(~F.col(HALO)) if lookback else F.count(F.lit(1))
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = compute(frame.withColumn(RN, own.over(running)), w, wd)
     if lookback:
-        ranked = ranked.withColumn(RN_DESC, F.row_number().over(wd))
-
-    def with_summary(frame: DataFrame) -> DataFrame:
-        return frame if summary is None else frame.join(summary, [spec.key, BUCKET], "left")
-
-    out = compute(with_summary(ranked), w, wd)
-
-    def in_input_order(frame: DataFrame) -> DataFrame:
-        added = [c for c in frame.columns if c not in df.columns]
-        return frame.select(*df.columns, *added)
-
-    if not lookback:
-        return in_input_order(out.drop(BUCKET, RN))
-
-    # Rows after the first `lookback` of a bucket only see their own bucket.
-    body = out.where(F.col(RN) > lookback)
-    # The first rows are recomputed with the last `lookback` rows before them.
-    head = ranked.where(F.col(RN) <= lookback).withColumn(HALO, F.lit(False))
-    tail = ranked.where(F.col(RN_DESC) <= lookback)
-    reach = Window.partitionBy(spec.key).orderBy(*spec.order).rowsBetween(1, lookback)
-    halo = (tail
-            .withColumn("_targets", F.array_distinct(F.collect_list(BUCKET).over(reach)))
-            .withColumn("_targets", F.filter("_targets", lambda b: b != F.col(BUCKET)))
-            .withColumn(BUCKET, F.explode("_targets"))
-            .drop("_targets")
-            .withColumn(HALO, F.lit(True)))
-    fixed = (compute(with_summary(head.unionByName(halo)), w, wd)
-             .where(~F.col(HALO)).drop(HALO))
-    return in_input_order(body.unionByName(fixed).drop(BUCKET, RN, RN_DESC))
+        out = out.where(~F.col(HALO)).drop(HALO)
+    out = out.drop(BUCKET, RN)
+    added = [c for c in out.columns if c not in df.columns]
+    return out.select(*df.columns, *added)

@@ -22,21 +22,14 @@ from wxframe.operators.lookups import STORE_VARIANT, describe_weather_code
 from wxframe.operators.series import DEFAULT_SERIES, SeriesSpec, prev_value, series_apply
 from wxframe.session import apply_defaults, new_location
 from wxframe.plans.sqltext import CLEAN_READINGS, PERIOD, SERIES_WINDOW
-from wxframe.sources.tables import MEASURES, read_table, scan_readings, write_snapshot
+from wxframe.sources.tables import (
+    FEATURE_FIELDS, MEASURES, read_table, scan_enriched, scan_readings, write_snapshot,
+)
 
 KEYS = ["id", "station_id", "datetime"]
 
 # The 23 derived columns in stored order.
-DERIVED_COLUMNS = [
-    "weather_description", "hour_period", "precipitation_situation", "max_min_temp_diff",
-    "temp_apparent_diff", "daily_avg_temp", "daylight_duration",
-    "temperature_rolling_mean_3", "temperature_pct_change", "temperature_lag_1",
-    "humidity_rolling_mean_3", "humidity_pct_change", "humidity_lag_1",
-    "apparent_rolling_mean_3", "apparent_lag_1", "precipitation_lag_1",
-    "pressure_rolling_mean_3", "pressure_pct_change", "pressure_lag_1",
-    "wind_speed_rolling_mean_3", "wind_speed_lag_1",
-    "wind_direction_sin", "wind_direction_cos",
-]
+DERIVED_COLUMNS = [f.name for f in FEATURE_FIELDS]
 
 
 def row_features(df: DataFrame) -> DataFrame:
@@ -248,20 +241,27 @@ def enrich_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(*KEYS, *DERIVED_COLUMNS, "is_processed"))
 
 
+def with_stored_features(readings: DataFrame) -> DataFrame:
+    """Add the feature columns that a table lacks, as NULLs of their type."""
+    return readings.withColumns({f.name: F.lit(None).cast(f.dataType) for f in FEATURE_FIELDS
+                                 if f.name not in readings.columns})
+
+
 def processed_snapshot(readings: DataFrame, codes: DataFrame) -> DataFrame:
     """The table after enriching unprocessed rows, with a ``part`` column.
 
     Targets (flag false; NULL and true are not targets) get their features,
     computed over full history, and the flag set (``part='updated'``); all
-    other rows keep their stored values (``part='unchanged'``).
+    other rows keep their stored values, features included (``part='unchanged'``).
     """
-    table = derived_features(readings, codes)
+    stored = with_stored_features(readings).withColumnsRenamed(
+        {c: f"_stored_{c}" for c in DERIVED_COLUMNS})
     target = F.coalesce(F.col("is_processed") == F.lit(False), F.lit(False))
-    return table.withColumns({
-        **{c: F.when(target, F.col(c)) for c in DERIVED_COLUMNS},
+    return derived_features(stored, codes).withColumns({
+        **{c: F.when(target, F.col(c)).otherwise(F.col(f"_stored_{c}")) for c in DERIVED_COLUMNS},
         "is_processed": F.when(target, F.lit(True)).otherwise(F.col("is_processed")),
         "part": F.when(target, "updated").otherwise("unchanged"),
-    })
+    }).drop(*[f"_stored_{c}" for c in DERIVED_COLUMNS])
 
 
 def enrich_unprocessed_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,21 +271,26 @@ def enrich_unprocessed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     the targets with their features and the flag set, ``unchanged`` every
     other row as stored. A second run over the snapshot finds no targets.
     """
-    r, codes = _readings_and_codes(spark, data_dir)
+    _, codes = _readings_and_codes(spark, data_dir)
     path = new_location(spark, "readings_processed")
-    write_snapshot(processed_snapshot(r, codes), path, partition_by=["part"])
+    write_snapshot(processed_snapshot(scan_enriched(spark, data_dir), codes), path,
+                   partition_by=["part"])
     return (spark.read.parquet(path).where(F.col("part") == "updated")
             .select(*KEYS, *DERIVED_COLUMNS, "is_processed"))
 
 
-def repair_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute the newest row of each station from history and write only it.
+REPAIRED_COLUMNS = ["hour_period", "weather_description", "temp_apparent_diff",
+                    "temperature_lag_1", "temperature_rolling_mean_3", "temperature_pct_change",
+                    "wind_direction_sin", "wind_direction_cos"]
+
+
+def latest_repairs(readings: DataFrame, codes: DataFrame) -> DataFrame:
+    """Features of each station's newest row, recomputed from history.
 
     Rolling means are lenient here (any present value counts); wind
     components of a row without direction take the station's mean.
     """
-    r, codes = _readings_and_codes(spark, data_dir)
-    cols = r.select(*KEYS, "weather_code", "temperature", "apparent_temperature",
+    cols = readings.select(*KEYS, "weather_code", "temperature", "apparent_temperature",
                     "wind_direction")
     compute = W.combine(
         W.lag_columns({"temperature_lag_1": "temperature"}),
@@ -303,13 +308,33 @@ def repair_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
                          "wind_direction_cos": F.coalesce(c, "_mc"),
                          "hour_period": hour_period("datetime"),
                          "temp_apparent_diff": temp_apparent_diff()}))
-    out = describe_weather_code(out, codes, STORE_VARIANT).select(
-        *KEYS, "hour_period", "weather_description", "temp_apparent_diff", "temperature_lag_1",
-        "temperature_rolling_mean_3", "temperature_pct_change", "wind_direction_sin",
-        "wind_direction_cos")
-    path = new_location(spark, "readings_latest_repair")
-    write_snapshot(out, path)
-    return spark.read.parquet(path)
+    return describe_weather_code(out, codes, STORE_VARIANT).select(*KEYS, *REPAIRED_COLUMNS)
+
+
+def repaired_snapshot(readings: DataFrame, codes: DataFrame) -> DataFrame:
+    """The table with each station's newest row repaired, with a ``part`` column.
+
+    ``part`` is 'repaired' for those rows and 'unchanged' for all others, which
+    keep their stored values.
+    """
+    repairs = latest_repairs(readings, codes).select("id", *[
+        F.col(c).alias(f"_new_{c}") for c in REPAIRED_COLUMNS], F.lit(True).alias("_repaired"))
+    table = with_stored_features(readings).join(repairs, "id", "left")
+    repaired = F.col("_repaired").isNotNull()
+    return table.withColumns({
+        **{c: F.when(repaired, F.col(f"_new_{c}")).otherwise(F.col(c)) for c in REPAIRED_COLUMNS},
+        "part": F.when(repaired, "repaired").otherwise("unchanged"),
+    }).drop("_repaired", *[f"_new_{c}" for c in REPAIRED_COLUMNS])
+
+
+def repair_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair each station's newest row in a new snapshot and return these rows."""
+    _, codes = _readings_and_codes(spark, data_dir)
+    path = new_location(spark, "readings_repaired")
+    write_snapshot(repaired_snapshot(scan_enriched(spark, data_dir), codes), path,
+                   partition_by=["part"])
+    return (spark.read.parquet(path).where(F.col("part") == "repaired")
+            .select(*KEYS, *REPAIRED_COLUMNS))
 
 
 # ---- reference SQL (DuckDB) -----------------------------------------------

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wxframe.functions import epoch_to_local
 from wxframe.operators.aggregates import count_at, latest_per_key
-from wxframe.operators.store import NATURAL_KEY, append_rows, conform, insert_if_absent, natural_id
+from wxframe.operators.store import NATURAL_KEY, append_rows, conform, insert_if_absent, number_in_load_order
 from wxframe.session import apply_defaults, new_location
 from wxframe.sources import payloads as P
 from wxframe.sources.requests import archive_requests, current_requests
@@ -121,16 +121,18 @@ def count_at_timestamp_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_if_absent_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current readings whose station time the table lacks, first poll per time.
 
-    The inserted keys are appended to a new table part.
+    The whole observation rows are appended to a new table part.
     """
-    candidates = _current_candidates(spark, data_dir)
-    stored = scan_readings(spark, data_dir).select("station_id", "datetime")
-    inserted = insert_if_absent(candidates.select("poll_id", "station_id", "datetime",
-                                                  "polled_at"),
-                                stored, ["station_id", "datetime"], ["polled_at", "poll_id"])
+    candidates = current_rows(*_tables(spark, data_dir, "primary_polls", "precip_polls",
+                                       "stations"))
+    stored = scan_readings(spark, data_dir).select("id", "station_id", "datetime")
+    inserted = insert_if_absent(candidates, stored, ["station_id", "datetime"],
+                                ["polled_at", "poll_id"])
     path = new_location(spark, "readings_inserted")
-    inserted.select("poll_id", "station_id", "datetime").write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    inserted.write.mode("errorifexists").parquet(f"{path}/polls")
+    new_rows = spark.read.parquet(f"{path}/polls")
+    append_rows(number_in_load_order(new_rows, stored), f"{path}/rows")
+    return new_rows.select("poll_id", "station_id", "datetime")
 
 
 # ---- loads -----------------------------------------------------------------
@@ -148,19 +150,19 @@ def archive_rows(responses: DataFrame) -> DataFrame:
              .select(*meta, *P.DAILY_COLUMNS, F.lit("daily").alias("data_type")))
     rows = hourly.unionByName(daily, allowMissingColumns=True)
     picked = latest_per_key(rows, NATURAL_KEY, ["requested_at", "request_id", "position"])
-    return conform(picked.withColumns({"id": natural_id(*NATURAL_KEY),
-                                       "is_processed": F.lit(False)}))
+    return conform(picked.withColumn("is_processed", F.lit(False)))
 
 
 def archive_load(responses: DataFrame, readings: DataFrame, table_path: str | None = None,
                  quarantine_path: str | None = None) -> DataFrame:
     """Load archive responses: new rows only, rejects quarantined, appended.
 
-    Returns the rows whose natural key the table did not hold. When paths are
-    given, rejected units and new rows are written there.
+    Returns the rows whose natural key the table did not hold, numbered in
+    load order. When paths are given, rejected units and new rows are written
+    there.
     """
-    new_rows = archive_rows(responses).join(
-        readings.select(*NATURAL_KEY).distinct(), NATURAL_KEY, "left_anti")
+    absent = archive_rows(responses).join(readings.select(*NATURAL_KEY), NATURAL_KEY, "left_anti")
+    new_rows = conform(number_in_load_order(_staged(absent), readings))
     if quarantine_path:
         P.quarantine_archive(responses).write.mode("append").parquet(quarantine_path)
     if table_path:
@@ -168,6 +170,13 @@ def archive_load(responses: DataFrame, readings: DataFrame, table_path: str | No
     return new_rows
 
 
+def _staged(rows: DataFrame) -> DataFrame:
+    """Parsed rows, stored so that numbering them does not parse again."""
+    path = new_location(rows.sparkSession, "parsed_rows")
+    rows.write.mode("errorifexists").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def archive_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive responses loaded into a new part of the observation table."""
     responses = _tables(spark, data_dir, "archive_responses")[0]
@@ -201,7 +210,7 @@ def current_load(polls: DataFrame, polls_b: DataFrame, stations: DataFrame,
     rows = current_rows(polls, polls_b, stations)
     stored = readings.select("station_id", "datetime")
     inserted = insert_if_absent(rows, stored, ["station_id", "datetime"], ["polled_at", "poll_id"])
-    out = conform(inserted.withColumn("id", natural_id("station_id", "datetime", "data_type")))
+    out = conform(number_in_load_order(_staged(inserted), readings))
     if table_path:
         append_rows(out, table_path)
     return out

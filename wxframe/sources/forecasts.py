@@ -16,6 +16,11 @@ FORECAST_FILE_SCHEMA = T.StructType([
 ])
 
 
+# NULL has a mark of its own, so that empty text, spaces and quotes survive.
+TEXT_AS_IS = {"header": True, "nullValue": "\\N",
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_forecast_csv(forecast: DataFrame, path: str) -> None:
     """Replace the forecast files under ``path``: header, no index column.
 
@@ -25,14 +30,14 @@ def write_forecast_csv(forecast: DataFrame, path: str) -> None:
     (forecast.repartition("station_id")
      .sortWithinPartitions("station_id", "line_no")
      .select("station_id", "date", "desc", "temp", "hum")
-     .write.mode("overwrite").option("header", True).partitionBy("station_id").csv(path))
+     .write.mode("overwrite").options(**TEXT_AS_IS).partitionBy("station_id").csv(path))
 
 
 def read_forecast_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read forecast files back with an explicit schema; dates stay text."""
     schema = T.StructType([*FORECAST_FILE_SCHEMA.fields,
                            T.StructField("station_id", T.LongType())])
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return spark.read.schema(schema).options(**TEXT_AS_IS).csv(path)
 
 
 def with_parsed_date(df: DataFrame, src: str = "date", out: str = "date") -> DataFrame:

@@ -106,6 +106,8 @@ def _object_positions(df: DataFrame, obj: str, fields: dict[str, str | None],
     for name in fields:
         t = "array<string>" if name in _STRING_FIELDS else "array<double>"
         arr = _get(F.col("_v"), f"$.{obj}.{name}", t)
+        # An absent array counts as an empty one: every position is then short.
+        arr = F.coalesce(arr, F.array().cast(t))
         wrapped.append(F.transform(arr, lambda x: F.struct(x.alias("v"))).alias(name))
     exploded = df.select("*", F.posexplode(F.arrays_zip(*wrapped)).alias("position", "_e"))
     raw_time = F.col("_e.time.v")
@@ -188,7 +190,7 @@ def polls_checked(polls: DataFrame) -> DataFrame:
     """Provider A polls once per poll id, parsed, with a whole-poll reason."""
     df = with_payload(once_per(polls, "poll_id"))
     reason = response_status(df).otherwise(
-        F.when(_get(F.col("_v"), "$.dt", "long").isNull(), "bad_timestamp"))
+        F.when(epoch_to_utc(_get(F.col("_v"), "$.dt", "long")).isNull(), "bad_timestamp"))
     return df.withColumn("reason", reason)
 
 

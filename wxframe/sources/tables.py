@@ -39,6 +39,22 @@ READINGS_SCHEMA = T.StructType([
     T.StructField("is_processed", T.BooleanType()),
 ])
 
+# Feature columns that enrichment stores beside a reading.
+FEATURE_FIELDS = [
+    T.StructField("weather_description", T.StringType()),
+    T.StructField("hour_period", T.StringType()),
+    T.StructField("precipitation_situation", T.IntegerType()),
+    *[T.StructField(name, T.DoubleType()) for name in (
+        "max_min_temp_diff", "temp_apparent_diff", "daily_avg_temp", "daylight_duration",
+        "temperature_rolling_mean_3", "temperature_pct_change", "temperature_lag_1",
+        "humidity_rolling_mean_3", "humidity_pct_change", "humidity_lag_1",
+        "apparent_rolling_mean_3", "apparent_lag_1", "precipitation_lag_1",
+        "pressure_rolling_mean_3", "pressure_pct_change", "pressure_lag_1",
+        "wind_speed_rolling_mean_3", "wind_speed_lag_1",
+        "wind_direction_sin", "wind_direction_cos")],
+]
+ENRICHED_SCHEMA = T.StructType([*READINGS_SCHEMA.fields, *FEATURE_FIELDS])
+
 READING_COLUMNS = [f.name for f in READINGS_SCHEMA.fields]
 
 # The measures stored as doubles, in table order.
@@ -155,6 +171,15 @@ def scan_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_measures(read_table(spark, data_dir, "readings"))
 
 
+def scan_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observation table with its stored features.
+
+    Rows that were never enriched, and tables without these columns, have NULLs.
+    """
+    path = table_path(data_dir, "readings")
+    return clean_measures(spark.read.schema(ENRICHED_SCHEMA).parquet(path))
+
+
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a table version to a new folder; an existing folder is an error."""
     writer = df.write.mode("errorifexists")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 BATCH_COLUMN = "batch"
 
@@ -25,10 +24,9 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:
     """All batches written under ``root`` (only ids below ``before`` if given)."""
-    try:
-        df = spark.read.schema(schema.add(BATCH_COLUMN, "long")).parquet(root)
-    except AnalysisException:
-        return spark.createDataFrame([], schema).drop(BATCH_COLUMN)
+    if not path_exists(spark, root):  # nothing written yet; any other fault must show
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema.add(BATCH_COLUMN, "long")).parquet(root)
     if before is not None:
         df = df.where(df[BATCH_COLUMN] < before)
     return df.drop(BATCH_COLUMN)

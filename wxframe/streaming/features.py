@@ -53,8 +53,10 @@ LATE_SCHEMA = T.StructType([
 def _latest_state(spark: SparkSession, sink: str, batch_id: int) -> DataFrame:
     """The state written by the batch before ``batch_id`` (ids are contiguous)."""
     previous = batch_dir(f"{sink}/state", batch_id - 1)
-    if batch_id == 0 or not path_exists(spark, previous):
+    if batch_id == 0:
         return spark.createDataFrame([], STATE_SCHEMA)
+    if not path_exists(spark, previous):
+        raise FileNotFoundError(f"the state of the batch before is missing: {previous}")
     return spark.read.schema(STATE_SCHEMA).parquet(previous)
 
 

@@ -12,35 +12,39 @@ import copy
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wxframe.operators.store import conform, insert_if_absent, natural_id
+from wxframe.operators.store import conform, insert_if_absent, number_in_load_order
 from wxframe.plans.ingest import CURRENT_SQL, PRECIP_SQL, current_rows
 from wxframe.session import apply_defaults, new_location
 from wxframe.sources import payloads as P
 from wxframe.sources.tables import (
     PRIMARY_POLLS_SCHEMA, READINGS_SCHEMA, read_table, scan_readings, table_path,
 )
-from wxframe.streaming.common import file_stream, read_batches, run_stream, write_batch
+from wxframe.streaming.common import batch_dir, file_stream, read_batches, run_stream, write_batch
 
 OUTPUT = ["station_id", "datetime", "data_type", "temperature", "relative_humidity", "pressure",
           "precipitation", "snowfall", "weather_code", "description"]
 
 
 def ingest_batch_handler(spark: SparkSession, data_dir: str, sink: str):
-    """The per-batch function: quarantine, pair, convert, insert if absent."""
-    polls_b = read_table(spark, data_dir, "precip_polls")
-    stations = read_table(spark, data_dir, "stations")
-    stored = scan_readings(spark, data_dir).select("station_id", "datetime")
+    """The per-batch function: quarantine, pair, convert, insert if absent.
 
+    The tables are opened in every batch, because a DataFrame keeps the list of
+    files it was opened with and would not see what lands later.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
+        polls_b = read_table(spark, data_dir, "precip_polls")
+        stations = read_table(spark, data_dir, "stations")
+        stored = scan_readings(spark, data_dir).select("id", "station_id", "datetime")
         write_batch(P.quarantine_polls(batch), f"{sink}/quarantine", batch_id)
         earlier = read_batches(spark, f"{sink}/rows", copy.deepcopy(READINGS_SCHEMA),
-                               before=batch_id).select("station_id", "datetime")
+                               before=batch_id).select("id", "station_id", "datetime")
         rows = current_rows(batch, polls_b, stations)
-        inserted = insert_if_absent(rows, stored.unionByName(earlier),
+        known = stored.unionByName(earlier)
+        inserted = insert_if_absent(rows, known,
                                     ["station_id", "datetime"], ["polled_at", "poll_id"])
-        out = conform(inserted.withColumn("id", natural_id("station_id", "datetime",
-                                                           "data_type")))
-        write_batch(out, f"{sink}/rows", batch_id)
+        write_batch(inserted, f"{sink}/parsed", batch_id)
+        new_rows = spark.read.parquet(batch_dir(f"{sink}/parsed", batch_id))
+        write_batch(conform(number_in_load_order(new_rows, known)), f"{sink}/rows", batch_id)
 
     return handle
 
