@@ -35,6 +35,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from wxframe.llm.common import Memo, documents
 from wxframe.session import new_location
@@ -50,7 +51,7 @@ BINS = 1 << 20
 
 # Lower-case Latin letters with at most one closing mark, which is split off.
 PLAIN_WORD = re.compile("([a-zß-öø-ÿ]+)([.,]?)").fullmatch
-PLAIN_ASCII = re.compile("[a-z]+").fullmatch
+PLAIN_LETTERS = re.compile("[a-zß-öø-ÿ]+").fullmatch
 
 BLOCKS = ("part int, block int, before long, n_ids long, doc_ids array<long>, symbols binary, "
           "ends binary, rules binary, lengths binary")
@@ -164,6 +165,8 @@ class WordEncoder:
         if self.tokenizer.get_vocab_size() > FIRST_RULE:
             raise ValueError("the vocabulary has too many ids for this format")
         self.model = self.tokenizer.model
+        # The vocabulary writes bytes as characters.
+        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.memo = Memo(self._word, 1 << 18)
         self.letters = Memo(self._packed, 1 << 17)
 
@@ -175,8 +178,9 @@ class WordEncoder:
         return self._packed(text)
 
     def _packed(self, text: str) -> bytes:
-        if PLAIN_ASCII(text):  # nothing to normalise or split
-            ids = [token.id for token in self.model.tokenize(text)]
+        if PLAIN_LETTERS(text):  # nothing to normalise or split
+            letters = text if text.isascii() else self.as_bytes(text)[0][0]
+            ids = [token.id for token in self.model.tokenize(letters)]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
