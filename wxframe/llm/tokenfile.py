@@ -98,7 +98,7 @@ def compress(tokens: np.ndarray, ends: np.ndarray):
         maybe = np.flatnonzero(wanted[bins])
         order = np.argsort(pairs)
         found = left[maybe].astype(np.uint64) << np.uint64(32) | right[maybe]
-        at = np.minimum(np.searchsorted(pairs, found, sorter=order), len(pairs) - 1)
+        at = np.minimum(np.searchsorted(pairs[order], found), len(pairs) - 1)
         rule = order[at]
         hit = pairs[rule] == found
         where, rule = inner[maybe[hit]], rule[hit]
@@ -137,13 +137,20 @@ class Grammar:
                     self.ids[at:at + own[1] - own[0]] = self.ids[own[0]:own[1]]
                     at += own[1] - own[0]
 
+    def sizes(self, symbols: np.ndarray) -> np.ndarray:
+        """Number of token ids behind each symbol."""
+        sizes = np.ones(len(symbols), np.int64)
+        is_rule = symbols >= FIRST_RULE
+        sizes[is_rule] = self.lengths[symbols[is_rule] - FIRST_RULE]
+        return sizes
+
     def expand(self, symbols: np.ndarray) -> np.ndarray:
         """Token ids behind the symbols."""
         is_rule = symbols >= FIRST_RULE
         rule = np.where(is_rule, symbols.astype(np.int64) - FIRST_RULE, 0)
         if not is_rule.any():
             return symbols.copy()
-        size = np.where(is_rule, self.lengths[rule], 1)
+        size = self.sizes(symbols)
         ends = np.cumsum(size)
         out = np.repeat(symbols, size)
         inside = np.repeat(is_rule, size)
@@ -168,7 +175,7 @@ class WordEncoder:
         # The vocabulary writes bytes as characters.
         self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.memo = Memo(self._word, 1 << 18)
-        self.letters = Memo(self._packed, 1 << 17)
+        self.letters = Memo(self._packed, 1 << 18)
 
     def _word(self, word: bytes) -> bytes:
         text = word.decode()
@@ -255,12 +262,16 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
             for row in batch.to_pylist():
                 rules = np.frombuffer(row["rules"], "<u4").reshape(-1, 2)
                 grammar = Grammar(rules, np.frombuffer(row["lengths"], "<u4"))
-                symbols, at, start = np.frombuffer(row["symbols"], "<u4"), row["before"], 0
-                out = []
-                for doc_id, end in zip(row["doc_ids"], np.frombuffer(row["ends"], "<i8").tolist()):
-                    ids = grammar.expand(symbols[start:end])
-                    out.append((row["part"], doc_id, at, len(ids), zlib.crc32(ids.astype("<u4"))))
-                    at, start = at + len(ids), end
+                # All documents are wanted, so the block is expanded at once.
+                symbols = np.frombuffer(row["symbols"], "<u4")
+                ids = memoryview(grammar.expand(symbols).astype("<u4").tobytes())
+                last = np.frombuffer(row["ends"], "<i8") - 1
+                ends = np.cumsum(grammar.sizes(symbols))[last].tolist()
+                out, start = [], 0
+                for doc_id, end in zip(row["doc_ids"], ends):
+                    out.append((row["part"], doc_id, row["before"] + start, end - start,
+                                zlib.crc32(ids[4 * start:4 * end])))
+                    start = end
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(
                     zip(*out), [pa.int32(), *[pa.int64()] * 4])],
                     names=["part", "doc_id", "start", "n_tokens", "ids_crc32"])
