@@ -74,16 +74,24 @@ def condition_icon_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return condition_icon(lines, codes).select(*FORECAST_KEYS, "desc", "icon")
 
 
-def forecast_lookup_job(spark: SparkSession, data_dir: str,
-                        day: dt.date = LOOKUP_DATE) -> DataFrame:
-    """Forecast card per station for a date: date text, condition, icon, values."""
-    lines = _published(spark, data_dir)
-    codes = read_table(spark, data_dir, "condition_codes")
+def forecast_lookup(lines: DataFrame, codes: DataFrame, day: dt.date) -> DataFrame:
+    """Forecast card per station for a date: date text, condition, icon, values.
+
+    ``lines`` is a table of published lines or ``read_published`` of the folder
+    a forecast was published to.
+    """
     card = condition_icon(forecast_for_date(lines, day), codes)
     return card.select("station_id", format_day_first("date").alias("date_text"), "desc", "icon",
                        "temp", "hum")
 
 
+def forecast_lookup_job(spark: SparkSession, data_dir: str,
+                        day: dt.date = LOOKUP_DATE) -> DataFrame:
+    """Forecast card of every station for a chosen date, from the published lines."""
+    return forecast_lookup(_published(spark, data_dir),
+                           read_table(spark, data_dir, "condition_codes"), day)
+
+
 def forecast_date_check(lines: DataFrame) -> DataFrame:
     """Per forecast run: line count, parseable dates and whether any parsed."""
     parsed = with_parsed_date(lines, out="_d")
@@ -204,11 +212,6 @@ def first_k_predictions_job(spark: SparkSession, data_dir: str, k: int = HORIZON
                     F.col("temperature").alias("predicted")))
 
 
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """Read a forecast folder written by ``write_forecast_csv``."""
-    return read_forecast_csv(spark, path)
-
-
 # ---- reference SQL (DuckDB) -----------------------------------------------
 
 _PARSED = f"parsed AS (SELECT * REPLACE ({iso_date('date')} AS date) FROM published_forecasts)"

@@ -16,7 +16,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -261,25 +261,47 @@ def _vocabulary(df: DataFrame, col: str) -> list[str]:
             .orderBy(col).collect()]
 
 
-def _regression_job(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
-    r, codes = _readings_and_codes(spark, data_dir)
-    samples = _persisted(sequence_samples(r, codes).where(F.col("seq") > WINDOW)
+def fit_window_regressor(readings: DataFrame, codes: DataFrame, target: str,
+                         path: str) -> DataFrame:
+    """Fit ``target`` of the next reading on the ten before it; hold-out predictions.
+
+    The scaler, the model and the predictions are saved in ``path``, a new folder.
+    """
+    spark = readings.sparkSession
+    samples = _persisted(sequence_samples(readings, codes).where(F.col("seq") > WINDOW)
                          .where(F.col(target).isNotNull()))
     try:
-        scaler = fit_row_scaler(samples)
-        base = new_location(spark, f"model_{target}")
-        scaler.write.parquet(f"{base}/scaler")
-        scaler = spark.read.parquet(f"{base}/scaler")
-        data = design(samples, scaler, "x_prev")
+        fit_row_scaler(samples).write.parquet(f"{path}/scaler")
+        data = design(samples, spark.read.parquet(f"{path}/scaler"), "x_prev")
         model = fit_regressor(data.where(F.col("split") == "train"), target)
-        model.write().save(f"{base}/model")
+        model.write().save(f"{path}/model")
         test = model.transform(data.where(F.col("split") == "test"))
-        out = test.select("id", "station_id", F.col(target).alias("actual"),
-                          F.col("prediction").alias("predicted"))
-        out.write.parquet(f"{base}/test_predictions")
+        test.select("id", "station_id", F.col(target).alias("actual"),
+                    F.col("prediction").alias("predicted")).write.parquet(
+            f"{path}/test_predictions")
     finally:
         samples.unpersist()
-    return spark.read.parquet(f"{base}/test_predictions")
+    return spark.read.parquet(f"{path}/test_predictions")
+
+
+def predict_windows(readings: DataFrame, codes: DataFrame, path: str) -> DataFrame:
+    """Score every ten-reading window with the regressor saved in ``path``.
+
+    Each window is keyed by its last reading; the newest ones, whose next
+    reading is yet to come, are included.
+    """
+    spark = readings.sparkSession
+    windows = sequence_samples(readings, codes, prev=False, end=True).where(
+        F.col("seq") >= WINDOW)
+    model = LinearRegressionModel.load(f"{path}/model")
+    scored = model.transform(design(windows, spark.read.parquet(f"{path}/scaler"), "x_end"))
+    return scored.select("station_id", F.col("id").alias("last_id"),
+                         F.col("prediction").alias("predicted"))
+
+
+def _regression_job(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    r, codes = _readings_and_codes(spark, data_dir)
+    return fit_window_regressor(r, codes, target, new_location(spark, f"model_{target}"))
 
 
 def fit_temperature_regressor_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,29 +349,18 @@ def fit_condition_classifier_job(spark: SparkSession, data_dir: str) -> DataFram
     return spark.read.parquet(f"{base}/test_predictions")
 
 
-def batch_predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_predict_job(spark: SparkSession, data_dir: str,
+                      model_path: str | None = None) -> DataFrame:
     """Predicted next temperature for every ten-row window, newest included.
 
-    The model is fitted on training samples exactly as the temperature
-    regressor; each window is keyed by its last reading.
+    ``model_path`` is a folder saved by ``fit_window_regressor``; without one the
+    temperature regressor is fitted first.
     """
     r, codes = _readings_and_codes(spark, data_dir)
-    samples = _persisted(sequence_samples(r, codes, end=True).where(F.col("seq") >= WINDOW))
-    try:
-        scaler = fit_row_scaler(samples)
-        base = new_location(spark, "batch_predict")
-        scaler.write.parquet(f"{base}/scaler")
-        scaler = spark.read.parquet(f"{base}/scaler")
-        train = design(samples.where((F.col("seq") > WINDOW) & (F.col("split") == "train")
-                                     & F.col("temperature").isNotNull()), scaler, "x_prev")
-        model = fit_regressor(train, "temperature")
-        model.write().save(f"{base}/model")
-        scored = model.transform(design(samples, scaler, "x_end"))
-        scored.select("station_id", F.col("id").alias("last_id"),
-                      F.col("prediction").alias("predicted")).write.parquet(f"{base}/scores")
-    finally:
-        samples.unpersist()
-    return spark.read.parquet(f"{base}/scores")
+    if model_path is None:
+        model_path = new_location(spark, "model_temperature")
+        fit_window_regressor(r, codes, "temperature", model_path)
+    return predict_windows(r, codes, model_path)
 
 
 # ---- metrics ---------------------------------------------------------------

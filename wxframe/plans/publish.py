@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from wxframe.operators.lookups import MODEL_VARIANT, describe_weather_code
 from wxframe.plans.forecasts import HORIZON, daily_last, forecast_date_check
 from wxframe.session import apply_defaults, new_location
-from wxframe.sources.forecasts import write_forecast_csv
+from wxframe.sources.forecasts import publish_forecast
 from wxframe.sources.tables import read_table, scan_readings
 
 DAYS = 10
@@ -160,8 +160,8 @@ def forecast(readings: DataFrame, codes: DataFrame, horizon: int = HORIZON,
     return spark.read.parquet(path)
 
 
-def publish(forecast_rows: DataFrame, csv_path: str) -> None:
-    """Check and write the forecast files, replacing the previous ones.
+def publish(forecast_rows: DataFrame, path: str) -> None:
+    """Check a forecast and put it in place of the one published to ``path``.
 
     A forecast whose dates are all missing is rejected before writing.
     """
@@ -170,17 +170,22 @@ def publish(forecast_rows: DataFrame, csv_path: str) -> None:
     bad = forecast_date_check(as_text).where(~F.col("ok")).limit(1).count()
     if bad:
         raise ValueError("forecast rejected: every date is missing")
-    write_forecast_csv(as_text, csv_path)
+    publish_forecast(as_text, path)
 
 
-def forecast_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the three models, forecast seven days per station, publish CSV."""
+def forecast_publish_job(spark: SparkSession, data_dir: str,
+                         publish_to: str | None = None) -> DataFrame:
+    """Train the three models, forecast seven days per station, publish CSV.
+
+    ``publish_to`` is the folder that viewers read with ``read_published``; by
+    default each run publishes to a folder of its own.
+    """
     apply_defaults(spark)
     readings = scan_readings(spark, data_dir)
     codes = read_table(spark, data_dir, "condition_codes")
     base = new_location(spark, "forecast_publish")
     rows = forecast(readings, codes, model_path=f"{base}/models")
-    publish(rows, f"{base}/csv")
+    publish(rows, publish_to or f"{base}/csv")
     return rows.select("station_id", "date", "desc", "temp", "hum")
 
 

@@ -1,8 +1,10 @@
-"""Forecast files: CSV with a header, one folder per station, replaced per run."""
+"""Forecast files: CSV with a header, one folder per station, a new set per run."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,15 +24,15 @@ TEXT_AS_IS = {"header": True, "nullValue": "\\N",
 
 
 def write_forecast_csv(forecast: DataFrame, path: str) -> None:
-    """Replace the forecast files under ``path``: header, no index column.
+    """Write forecast files to the new folder ``path``: header, no index column.
 
-    Each station's lines land in ``station_id=<id>/`` in line order; writing
-    again replaces every file, never appends.
+    Each station's lines land in ``station_id=<id>/`` in line order. A folder
+    that exists is refused; ``publish_forecast`` replaces an earlier forecast.
     """
     (forecast.repartition("station_id")
      .sortWithinPartitions("station_id", "line_no")
      .select("station_id", "date", "desc", "temp", "hum")
-     .write.mode("overwrite").options(**TEXT_AS_IS).partitionBy("station_id").csv(path))
+     .write.mode("errorifexists").options(**TEXT_AS_IS).partitionBy("station_id").csv(path))
 
 
 def read_forecast_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -40,6 +42,36 @@ def read_forecast_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).options(**TEXT_AS_IS).csv(path)
 
 
+def _run_folder(path: str, run_at: dt.datetime) -> str:
+    return f"{path}/run-{run_at:%Y%m%dT%H%M%S%f}"
+
+
+def publish_forecast(forecast: DataFrame, path: str, run_at: dt.datetime | None = None) -> None:
+    """Make ``forecast`` the one that readers of ``path`` see.
+
+    The files go to a folder of their own, and only when all are written is the
+    run entered in ``path/runs``. Until then readers keep the earlier forecast,
+    so a run that fails half-way leaves it in force. Files of earlier runs stay
+    for jobs still reading them.
+    """
+    run_at = run_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    write_forecast_csv(forecast, _run_folder(path, run_at))
+    forecast.sparkSession.createDataFrame([(run_at,)], "run_at timestamp_ntz").coalesce(
+        1).write.mode("append").parquet(f"{path}/runs")
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete forecast under ``path``, with its run time and line numbers.
+
+    Lines are numbered from 0 per station in order of their date text.
+    """
+    run_at = spark.read.parquet(f"{path}/runs").agg(F.max("run_at")).first()[0]
+    lines = read_forecast_csv(spark, _run_folder(path, run_at))
+    by_date = Window.partitionBy("station_id").orderBy("date", "desc", "temp", "hum")
+    return lines.withColumns({"run_at": F.lit(run_at).cast("timestamp_ntz"),
+                              "line_no": F.row_number().over(by_date) - 1})
+
+
 def with_parsed_date(df: DataFrame, src: str = "date", out: str = "date") -> DataFrame:
     """'YYYY-MM-DD' of a real calendar date as a date; anything else NULL."""
     return df.withColumn(out, parse_iso_date(F.col(src)))
