@@ -9,8 +9,10 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from wxframe.llm import mixing, ruleset, toxicity
+from wxframe.llm.common import hashed_sample
 
 
 def prose(rng: random.Random, count: int, letters: str = "aeioulmnrst") -> list[str]:
@@ -92,6 +94,14 @@ def test_nothing_to_learn_from(spark, corpus):
             "predicted != 0").count() == 0
 
 
+def test_sample_is_the_smallest_hashes(spark):
+    rows = spark.range(20_000).withColumnRenamed("id", "doc_id")
+    by_hash = [r.doc_id for r in rows.orderBy(F.xxhash64("doc_id")).collect()]
+    assert [r.doc_id for r in hashed_sample(rows, 500).collect()] == by_hash[:500]
+    assert hashed_sample(rows, 15_000).count() == 15_000
+    assert hashed_sample(rows.limit(0), 500).count() == 0
+
+
 def test_mixture_meets_targets(spark):
     rng = random.Random(8)
     letters = {"a": "abcde", "b": "fghij", "c": "klmno"}

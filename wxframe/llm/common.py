@@ -90,15 +90,29 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(fold(doc_id) == HELD_OUT_FOLD, F.lit(False))
 
 
+def hashed_sample(rows: DataFrame, limit: int, *ties: str) -> DataFrame:
+    """At most ``limit`` rows, those whose doc_id has the smallest hash.
+
+    Spark sends ``limit`` rows of every partition to one task. Rows above a bound
+    that leaves about twice the limit are dropped first, so that this task gets no
+    more as the table grows.
+    """
+    place = F.xxhash64("doc_id")
+    total = rows.count()
+    if total > 2 * limit:
+        rows = rows.where(place < (2 * limit << 64) // total - (1 << 63))
+    return rows.orderBy(place, *ties).limit(limit)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
     """Columns text and label of at most ``limit`` rows that may be learnt from.
 
     The rows with the smallest id hashes are taken, so the choice does not
     depend on partitioning. Their ids, bounded by ``limit``, are broadcast.
     """
-    chosen = (labels.where(~held_out(F.col("doc_id")) & F.col(label).isNotNull()
-                           & F.col("doc_id").isNotNull())
-              .select("doc_id", F.col(label).cast("double").alias("label"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(limit))
+    chosen = hashed_sample(
+        labels.where(~held_out(F.col("doc_id")) & F.col(label).isNotNull()
+                     & F.col("doc_id").isNotNull())
+        .select("doc_id", F.col(label).cast("double").alias("label")), limit, "doc_id", "label")
     return (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select(F.coalesce("text", F.lit("")).alias("text"), "label"))

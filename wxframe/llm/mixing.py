@@ -25,7 +25,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxframe.llm.common import documents, row_key, words, written
+from wxframe.llm.common import documents, hashed_sample, row_key, words, written
 
 # Labelled documents learnt from at most, and word buckets they are described by.
 MAX_LABELLED = 5_000
@@ -57,8 +57,8 @@ def membership(docs: DataFrame, sources: list[str], limit: int = MAX_LABELLED) -
     hashed = HashingTF(inputCol="_words", outputCol="_features", numFeatures=FEATURES)
     ready = hashed.transform(docs.withColumns({
         "_words": _features(F.col("text")), "_stated": _stated(sources)}))
-    sample = written(ready.where("_stated is not null").select("_stated", "_features", "doc_id")
-                     .orderBy(F.xxhash64("doc_id"), "_stated").limit(limit), "mixing-sample")
+    labelled = ready.where("_stated is not null").select("_stated", "_features", "doc_id")
+    sample = written(hashed_sample(labelled, limit, "_stated"), "mixing-sample")
     count = len(sources)
     even = F.array(*[F.lit(1.0 / count)] * count)
     if sample.select("_stated").distinct().count() > 1:
