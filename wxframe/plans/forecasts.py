@@ -15,7 +15,7 @@ from wxframe.operators.windows import TRAIN_SHARE
 from wxframe.plans.sqltext import CLEAN_READINGS, SERIES_WINDOW, iso_date
 from wxframe.session import apply_defaults, new_location
 from wxframe.sources.forecasts import read_forecast_csv, with_parsed_date, write_forecast_csv
-from wxframe.sources.tables import read_table, scan_readings
+from wxframe.sources.tables import clean_measures, read_table, scan_readings
 
 HORIZON = 7
 LOOKUP_DATE = dt.date(2024, 7, 1)
@@ -106,6 +106,33 @@ def forecast_date_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_date_check(_published(spark, data_dir))
 
 
+def verify_forecasts(lines: DataFrame, readings: DataFrame, codes: DataFrame) -> DataFrame:
+    """Score every forecast run against each date's last reading.
+
+    Per run: its lines, the lines whose date was observed, the mean squared
+    errors of temperature and humidity, and the share of conditions that came
+    true. Each score covers the lines where both sides have a value and is NULL
+    without any. Lines with an unreadable date count as not observed.
+    """
+    truth = describe_weather_code(daily_last(readings), codes, MODEL_VARIANT, out="_label").select(
+        "station_id", F.col("day").alias("date"), F.col("temperature").alias("_temp"),
+        F.col("relative_humidity").alias("_hum"), "_label", F.lit(True).alias("_seen"))
+    pairs = clean_measures(with_parsed_date(lines), ["temp", "hum"]).join(
+        truth, ["station_id", "date"], "left")
+    return pairs.groupBy("station_id", "run_at").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count("_seen").alias("observed"),
+        F.avg((F.col("temp") - F.col("_temp")) ** 2).alias("temp_mse"),
+        F.avg((F.col("hum") - F.col("_hum")) ** 2).alias("hum_mse"),
+        F.avg((F.col("desc") == F.col("_label")).cast("double")).alias("desc_hits"))
+
+
+def verify_forecasts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors and condition hits of every published run against what was measured."""
+    return verify_forecasts(_published(spark, data_dir), scan_readings(spark, data_dir),
+                            read_table(spark, data_dir, "condition_codes"))
+
+
 def format_forecast_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published dates as 'DD-MM-YYYY' display text."""
     lines = with_parsed_date(_published(spark, data_dir))
@@ -259,6 +286,20 @@ h AS (SELECT CAST(range AS INTEGER) AS h FROM range(1, 8))
 SELECT a.station_id, a.day, h.h, b.temperature AS target
 FROM n a CROSS JOIN h LEFT JOIN n b ON b.station_id = a.station_id AND b.k = a.k + h.h
 """
+VERIFY_FORECASTS_SQL = f"""
+WITH {_PARSED}, {_DAILY},
+labels AS (SELECT code, min(label) AS label FROM condition_codes WHERE variant = 'model'
+           GROUP BY code),
+pairs AS (
+  SELECT p.station_id, p.run_at, d.id, power(p.temp - d.temperature, 2) AS t,
+    power(p.hum - d.relative_humidity, 2) AS h, CAST(p."desc" = l.label AS INTEGER) AS hit
+  FROM parsed p LEFT JOIN daily d ON d.station_id = p.station_id AND d.day = p.date
+  LEFT JOIN labels l ON l.code = d.weather_code)
+SELECT station_id, run_at, count(*) AS lines, count(id) AS observed,
+  avg(t) FILTER (NOT isnan(t)) AS temp_mse, avg(h) FILTER (NOT isnan(h)) AS hum_mse,
+  avg(hit) AS desc_hits
+FROM pairs GROUP BY station_id, run_at
+"""
 HORIZON_DATES_SQL = """
 WITH a AS (SELECT station_id, CAST(max(datetime) AS DATE) AS as_of FROM readings GROUP BY 1),
 h AS (SELECT CAST(range AS INTEGER) AS h FROM range(1, 8))

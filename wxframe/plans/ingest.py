@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wxframe.functions import epoch_to_local
@@ -248,6 +248,48 @@ def current_requests_job(spark: SparkSession, data_dir: str,
     return current_requests(stations, round_at)
 
 
+def refetch_plan(readings: DataFrame, responses: DataFrame, stations: DataFrame) -> DataFrame:
+    """Date ranges whose hourly history is incomplete after loading ``responses``.
+
+    Per station, every longest run of days with fewer than 24 stored hours
+    between its first and last such day, with the hours it lacks and the
+    station's place, ready for the next archive fetch.
+    """
+    loaded = P.archive_hourly_positions(responses).where(F.col("reason").isNull())
+    times = (readings.where(F.col("data_type") == "hourly").select("station_id", "datetime")
+             .unionByName(loaded.select("station_id", "datetime")))
+    # One bit per hour of the day: repeated hours merge before the shuffle.
+    hour_bit = F.call_function("shiftleft", F.lit(1), F.hour("datetime"))
+    days = (times.groupBy("station_id", F.to_date("datetime").alias("day"))
+            .agg(F.bit_count(F.bit_or(hour_bit)).alias("hours"))
+            .withColumn("full", F.col("hours") == 24))
+    # A gap reaches from one complete day to the next, so complete days number the gaps.
+    by_day = Window.partitionBy("station_id").orderBy("day")
+    gaps = (days.withColumn("gap", F.count_if("full").over(by_day))
+            .groupBy("station_id", "gap")
+            .agg(F.min("day").alias("first"), F.max("day").alias("last"),
+                 F.bool_or("full").alias("after_full"),
+                 F.coalesce(F.sum(F.when(~F.col("full"), F.col("hours"))), F.lit(0))
+                 .alias("stored")))
+    by_gap = Window.partitionBy("station_id").orderBy("gap")
+    start = F.when(F.col("after_full"), F.date_add("first", 1)).otherwise(F.col("first"))
+    end = F.coalesce(F.date_sub(F.lead("first").over(by_gap), 1), F.col("last"))
+    ranges = (gaps.withColumns({"start_date": start, "end_date": end})
+              .where(F.col("start_date") <= F.col("end_date")))
+    lacking = 24 * (F.datediff("end_date", "start_date") + 1) - F.col("stored")
+    place = stations.select("station_id", "latitude", "longitude", "timezone")
+    return (ranges.withColumn("missing_hours", lacking.cast("long"))
+            .join(place, "station_id", "left")
+            .select("station_id", "start_date", "end_date", "missing_hours", "latitude",
+                    "longitude", "timezone"))
+
+
+def refetch_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to ask the archive for next: date ranges that still lack hourly rows."""
+    responses, stations = _tables(spark, data_dir, "archive_responses", "stations")
+    return refetch_plan(scan_readings(spark, data_dir), responses, stations)
+
+
 # ---- reference SQL (DuckDB) -----------------------------------------------
 
 _POLLS_OK = ("polls AS (SELECT DISTINCT * FROM primary_polls WHERE http_status = 200 "
@@ -364,6 +406,25 @@ SELECT request_id, station_id, position, datetime,
   CAST({_elem('weathercode')} AS INTEGER) AS weather_code
 FROM v WHERE datetime IS NOT NULL AND long_enough
 """
+REFETCH_PLAN_SQL = f"""
+WITH loaded AS ({PARSE_ARCHIVE_HOURLY_SQL}),
+hours AS (SELECT station_id, date_trunc('hour', datetime) AS h FROM readings
+          WHERE data_type = 'hourly'
+          UNION SELECT station_id, date_trunc('hour', datetime) FROM loaded),
+days AS (SELECT station_id, CAST(h AS DATE) AS day, count(*) AS n FROM hours GROUP BY 1, 2),
+calendar AS (SELECT station_id, CAST(unnest(generate_series(
+               CAST(min(day) AS TIMESTAMP), CAST(max(day) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE)
+               AS day FROM days GROUP BY station_id),
+short AS (SELECT c.station_id, c.day, 24 - coalesce(d.n, 0) AS lacking
+          FROM calendar c LEFT JOIN days d ON d.station_id = c.station_id AND d.day = c.day
+          WHERE coalesce(d.n, 0) < 24),
+runs AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY station_id ORDER BY day) AS INTEGER)
+           AS run FROM short),
+ranges AS (SELECT station_id, min(day) AS start_date, max(day) AS end_date,
+             CAST(sum(lacking) AS BIGINT) AS missing_hours FROM runs GROUP BY station_id, run)
+SELECT r.*, s.latitude, s.longitude, s.timezone
+FROM ranges r LEFT JOIN stations s ON s.station_id = r.station_id
+"""
 PARSE_ARCHIVE_DAILY_SQL = f"""
 WITH {_DAILY_POS}
 SELECT request_id, station_id, position, datetime,

@@ -159,7 +159,7 @@ def model_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- sequence samples ------------------------------------------------------
 
-def _row_inputs(readings: DataFrame, codes: DataFrame) -> DataFrame:
+def row_inputs(readings: DataFrame, codes: DataFrame) -> DataFrame:
     s, c = wind_components("wind_direction")
     cyc = cyclical_time("datetime")
     r = readings.select(*KEYS, "temperature", "relative_humidity", "apparent_temperature",
@@ -179,7 +179,7 @@ def sequence_samples(readings: DataFrame, codes: DataFrame, size: int = WINDOW,
     the window to score for the next, unseen reading. Only the requested
     windows are built: each multiplies the data by ``size``.
     """
-    rows = _row_inputs(readings, codes)
+    rows = row_inputs(readings, codes)
 
     def compute(frame, w, _wd):
         seq = F.col(OFFSET) + F.col(RN)
@@ -314,39 +314,43 @@ def fit_humidity_regressor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _regression_job(spark, data_dir, "relative_humidity")
 
 
-def fit_condition_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next reading's condition label from the previous ten; hold-out predictions.
+def fit_window_classifier(readings: DataFrame, codes: DataFrame, path: str) -> DataFrame:
+    """Fit the next reading's condition on the ten before it; hold-out predictions.
 
     Multinomial logistic regression on the scaled window plus the newest
     input row's label; the label vocabulary is the training targets' labels.
+    Scaler, vocabulary, model and predictions are saved in ``path``, a new folder.
     """
-    r, codes = _readings_and_codes(spark, data_dir)
-    samples = _persisted(sequence_samples(r, codes).where(F.col("seq") > WINDOW)
+    spark = readings.sparkSession
+    samples = _persisted(sequence_samples(readings, codes).where(F.col("seq") > WINDOW)
                          .where(F.col("label").isNotNull()))
     try:
-        base = new_location(spark, "model_condition")
-        scaler = fit_row_scaler(samples)
-        scaler.write.parquet(f"{base}/scaler")
-        scaler = spark.read.parquet(f"{base}/scaler")
-        train_all = samples.where(F.col("split") == "train")
-        labels = _vocabulary(train_all, "label")
+        fit_row_scaler(samples).write.parquet(f"{path}/scaler")
+        scaler = spark.read.parquet(f"{path}/scaler")
+        labels = _vocabulary(samples.where(F.col("split") == "train"), "label")
         spark.createDataFrame([(lab,) for lab in labels], "label string").write.parquet(
-            f"{base}/vocabulary")
+            f"{path}/vocabulary")
         data = design(samples, scaler, "x_prev", labels)
         indexer = StringIndexer(inputCol="label", outputCol="label_index",
                                 stringOrderType="alphabetAsc", handleInvalid="keep")
         lr = LogisticRegression(featuresCol="features", labelCol="label_index",
                                 family="multinomial", maxIter=25, regParam=0.1)
         model = Pipeline(stages=[indexer, lr]).fit(data.where(F.col("split") == "train"))
-        model.write().save(f"{base}/model")
+        model.write().save(f"{path}/model")
         decoder = IndexToString(inputCol="prediction", outputCol="predicted",
                                 labels=model.stages[0].labels)
         test = decoder.transform(model.transform(data.where(F.col("split") == "test")))
         test.select("id", "station_id", F.col("label").alias("actual"), "predicted").write.parquet(
-            f"{base}/test_predictions")
+            f"{path}/test_predictions")
     finally:
         samples.unpersist()
-    return spark.read.parquet(f"{base}/test_predictions")
+    return spark.read.parquet(f"{path}/test_predictions")
+
+
+def fit_condition_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next reading's condition label from the previous ten; hold-out predictions."""
+    r, codes = _readings_and_codes(spark, data_dir)
+    return fit_window_classifier(r, codes, new_location(spark, "model_condition"))
 
 
 def batch_predict_job(spark: SparkSession, data_dir: str,

@@ -20,10 +20,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wxframe.operators.lookups import MODEL_VARIANT, describe_weather_code
+from wxframe.functions import format_day_first
+from wxframe.operators.lookups import MODEL_VARIANT, condition_icon, describe_weather_code
 from wxframe.plans.forecasts import HORIZON, daily_last, forecast_date_check
 from wxframe.session import apply_defaults, new_location
-from wxframe.sources.forecasts import publish_forecast
+from wxframe.sources.forecasts import publish_forecast, read_published, with_parsed_date
 from wxframe.sources.tables import read_table, scan_readings
 
 DAYS = 10
@@ -189,6 +190,22 @@ def forecast_publish_job(spark: SparkSession, data_dir: str,
     return rows.select("station_id", "date", "desc", "temp", "hum")
 
 
+def forecast_cards(lines: DataFrame, codes: DataFrame) -> DataFrame:
+    """One display card per published line: date, its text, condition, icon and values."""
+    return condition_icon(with_parsed_date(lines), codes).select(
+        "station_id", "date", format_day_first("date").alias("date_text"), "desc", "icon",
+        "temp", "hum")
+
+
+def forecast_cards_job(spark: SparkSession, data_dir: str,
+                       publish_to: str | None = None) -> DataFrame:
+    """Publish a fresh forecast and show what a viewer of that folder now sees."""
+    folder = publish_to or new_location(spark, "forecast_published")
+    forecast_publish_job(spark, data_dir, folder)
+    return forecast_cards(read_published(spark, folder),
+                          read_table(spark, data_dir, "condition_codes"))
+
+
 def forecast_backtest(readings: DataFrame, codes: DataFrame, hold_days: int = HORIZON,
                       horizon: int = HORIZON) -> DataFrame:
     """Forecast with each station's newest ``hold_days`` held back and score it.

@@ -46,6 +46,24 @@ def fetch_archive(requests: DataFrame, fetch: Fetch, parallelism: int | None = N
     return _apply(reqs, fetch, ARCHIVE_OUT, build)
 
 
+def landed_replies(polls_a: DataFrame, polls_b: DataFrame) -> DataFrame:
+    """Replies that landed earlier, in the shape ``fetch_current`` returns."""
+    a = polls_a.withColumn("provider", F.lit("A"))
+    b = polls_b.withColumns({"provider": F.lit("B"), "http_status": F.lit(200)})
+    return a.unionByName(b)
+
+
+def polls_by_provider(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fetched replies as the two tables that the parsers read.
+
+    Provider A keeps its error replies, which the loads put in quarantine. An
+    error reply of provider B counts as no reply.
+    """
+    a = replies.where(F.col("provider") == "A").drop("provider")
+    b = replies.where((F.col("provider") == "B") & (F.col("http_status") == 200))
+    return a, b.drop("provider", "http_status")
+
+
 def fetch_current(requests: DataFrame, fetch: Fetch, parallelism: int | None = None) -> DataFrame:
     """Current-conditions responses for a polling round (one row per provider)."""
     reqs = requests.withColumn("polled_at", F.current_timestamp())
