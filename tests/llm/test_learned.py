@@ -129,3 +129,29 @@ def test_mixture_meets_targets(spark):
     assert thin.columns == docs.columns and 0 < thin.count() <= len(rows)
     assert mixing.mix_sources(docs.limit(0)).count() == 0
     assert mixing.thin_sources(docs.limit(0)).count() == 0
+
+
+def test_tiny_source_leaves_the_others_whole(spark):
+    rng = random.Random(9)
+    rows = [(i, f"s{i % 3}", " ".join(prose(rng, 40))) for i in range(1200)]
+    rows.append((5000, "tiny", " ".join(prose(rng, 40))))
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(4)
+    for weights in (None, {"s0": 1, "s1": 1, "s2": 1, "tiny": 1}):
+        used = defaultdict(float)
+        for r in mixing.mix_sources(docs, weights).collect():
+            used[r.source] += r.rate * r.tokens / (400 * 40)
+        assert all(used[s] > 0.9 for s in ("s0", "s1", "s2")), used
+    assert mixing.thin_sources(docs).count() > 1000
+
+
+def test_token_level():
+    large = [(100.0, 10.0)] * 4
+    assert mixing.token_level(large, 1, 0) == pytest.approx(mixing.ROOM * 10)
+    assert mixing.token_level([*large, (1.0, 1.0)], 1, 0) == pytest.approx(mixing.ROOM * 10)
+    # Many small sources: half of all tokens stay, small sources are used whole.
+    small = [(1.0, 1.0)] * 100
+    level = mixing.token_level([*large, *small], 1, 0.5)
+    assert sum(min(have, level * w) for have, w in [*large, *small]) == pytest.approx(250)
+    # Rates up to 3: the small source gives three times its tokens, the others the rest.
+    level = mixing.token_level([(300.0, 1.0), (300.0, 1.0), (3.0, 1.0)], 3, 0)
+    assert 2 * level + 3 == pytest.approx(201)

@@ -39,6 +39,11 @@ TEMPERATURE = 0.7
 PASSES, TOLERANCE = 40, 1e-3
 # With rates of at most 1 every source keeps this much room below its own tokens.
 ROOM = 0.95
+# Sources that hold at most this share of all tokens together may miss their target,
+# so that they don't limit the others.
+NEGLIGIBLE = 0.01
+# Default weights leave at least this share of all tokens, whatever the sources' sizes.
+LEAST_KEPT = 0.5
 
 
 def _features(text: Column) -> Column:
@@ -88,13 +93,46 @@ def _rate(steps: list[float], max_rate: float) -> Column:
     return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
 
 
-def fit_rates(members: DataFrame, weights: list[float], max_rate: float,
+def _filled(sizes: list[tuple[float, float]], total: float) -> float:
+    """Tokens per weight at which sources use ``total`` tokens, each at most what it has.
+
+    ``sizes`` has (tokens, weight) of each source, by ascending tokens per weight.
+    """
+    weight = sum(w for _, w in sizes)
+    for have, own in sizes:
+        if have * weight >= total * own:
+            return total / weight
+        total, weight = total - have, weight - own
+    return math.inf
+
+
+def token_level(sizes: list[tuple[float, float]], max_rate: float, least_kept: float) -> float:
+    """Target tokens per weight; a source that has fewer gives all it has.
+
+    ``sizes`` has (tokens, weight) of each source with both above zero; the tokens
+    are those at the highest rate. Above a rate of 1 the targets add up to the
+    present tokens. Else they are the largest that all but negligible sources
+    can meet, or larger if those would leave less than ``least_kept`` of the tokens.
+    """
+    sizes = sorted(sizes, key=lambda x: x[0] / x[1])
+    total = sum(have for have, _ in sizes)
+    if max_rate > 1:
+        return _filled(sizes, total / max_rate)
+    passed, level = 0.0, 0.0
+    for have, weight in sizes:
+        passed += have
+        if passed > NEGLIGIBLE * total:
+            level = ROOM * have / weight
+            break
+    return max(level, _filled(sizes, least_kept * total))
+
+
+def fit_rates(members: DataFrame, weights: list[float], max_rate: float, least_kept: float = 0.0,
               passes: int = PASSES) -> tuple[list[float], list[float]]:
     """Steps per source that make token totals match, and the totals reached.
 
-    ``members`` has tokens and share. The targets are the largest totals in
-    proportion to ``weights`` that no source needs to exceed its own tokens for,
-    if ``max_rate`` is 1, else the present total split by ``weights``.
+    ``members`` has tokens and share. The targets are in proportion to ``weights``
+    (see ``token_level``), but no source's exceeds its tokens at ``max_rate``.
     """
     count = len(weights)
     share = [F.get("share", F.lit(i)) for i in range(count)]
@@ -103,10 +141,10 @@ def fit_rates(members: DataFrame, weights: list[float], max_rate: float,
         *[F.coalesce(F.sum(tokens * s), F.lit(0.0)) for s in share],
         *[F.coalesce(F.sum(tokens * s * s), F.lit(0.0)) for s in share]).first()
     present, own = list(have)[:count], list(have)[count:]
-    total = sum(weights) or 1.0
-    scale = (ROOM * min([p / w for p, w in zip(present, weights) if w > 0], default=0.0) * total
-             if max_rate <= 1 else sum(present))
-    targets = [scale * w / total for w in weights]
+    most = [max_rate * p for p in present]
+    level = token_level([(m, w) for m, w in zip(most, weights) if m > 0 and w > 0], max_rate,
+                        least_kept)
+    targets = [min(m, level * w) if w > 0 else 0.0 for m, w in zip(most, weights)]
     steps, reached, before = [0.0] * count, present, math.inf
     # A source's own tokens scale its steps; sources hardly anyone belongs to stay put.
     least = TOLERANCE * sum(present)
@@ -128,7 +166,8 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None,
 
     ``weights`` gives target weights by source, at most ``MAX_SOURCES``; sources
     it lacks share the rest's own weight of zero. By default every source is
-    weighted by its tokens to the power ``TEMPERATURE``. ``copies`` is the rate
+    weighted by its tokens to the power ``TEMPERATURE``. A source too small for its
+    target is used as far as it goes and the others keep theirs. ``copies`` is the rate
     rounded up or down by a hash of the document, so that totals hold on average
     and a repeated run makes the same choice.
 
@@ -137,6 +176,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None,
     with a NULL source are spread over the sources by their words.
     """
     slim = docs.select("doc_id", "source", "text")
+    least_kept = LEAST_KEPT if weights is None else 0.0
     if weights is None:
         sizes = (slim.where("source is not null").groupBy("source")
                  .agg(F.sum(F.length("text")).alias("size")))
@@ -152,7 +192,8 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None,
         sources.append(OTHER)
     keyed, key = row_key(slim, "_mix")
     members = written(membership(keyed, sources).drop("text"), "mixing-members")
-    steps, _ = fit_rates(members, [float(weights.get(s, 0.0)) for s in sources], max_rate)
+    steps, _ = fit_rates(members, [float(weights.get(s, 0.0)) for s in sources], max_rate,
+                         least_kept)
     uniform = (F.pmod(F.xxhash64(*key), F.lit(1 << 30)) + 0.5) / (1 << 30)
     return (members.withColumn("rate", _rate(steps, max_rate))
             .select(*key, "doc_id", "source", "tokens", "rate",
