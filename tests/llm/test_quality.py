@@ -78,3 +78,17 @@ def test_boilerplate_goes_and_copies_stay(spark):
     good = quality.keep_good_documents(docs)
     assert good.columns == docs.columns and good.count() == sum(r.kept for r in out.collect())
     assert quality.apply_quality_rules(docs.limit(0)).count() == 0
+
+
+def test_pages_of_little_but_a_shared_menu_are_depleted(spark):
+    rng = random.Random(12)
+    menu = prose(rng, 40)
+    rows = [(i, f"{menu}\n{prose(rng, 5)}", "menus") for i in range(200)]
+    article = [prose(rng, 30).split() for _ in range(8)]
+    for i in range(200, 500):  # near copies: one word of any line differs
+        lines = [list(line) for line in article]
+        rng.choice(lines)[rng.randrange(30)] = f"changed{i}"
+        rows.append((i, "\n".join(map(" ".join, lines)), "copies"))
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string").repartition(4)
+    for r in quality.apply_quality_rules(docs).collect():
+        assert (r.removed_words, r.kept) == ((40, False) if r.source == "menus" else (0, True))

@@ -10,9 +10,11 @@ Two kinds of rule decide whether a document is kept:
 
 Copies of a document also share all their lines, yet their lines are no
 boilerplate: the copies are for near-duplicate removal to thin out. The two are
-told apart by company. Every document has an anchor, its longest line. A line
-is boilerplate only if more than ``MAX_TEXTS`` different texts hold it and no
-single anchor comes along in half of them or more.
+told apart by company. Lines found in more than ``MAX_TEXTS`` different texts are
+set aside; what is left of a page is its own, while what is left of a near copy
+is a changed line that still resembles a frequent one. A text's anchor comes from
+its own lines or, if it has none to speak of, from its longest line. A frequent
+line is boilerplate unless a single anchor comes along in half of its texts or more.
 
 Everything runs as DataFrame expressions. Lines are counted by hash after
 partial aggregation, so a line that a third of all documents share is one
@@ -24,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxframe.llm.common import documents, let, words
+from wxframe.llm.common import documents, let, words, written
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -85,10 +87,22 @@ def text_metrics(text: Column) -> Column:
         repeat_words(tokens).alias("n_repeat_words")))
 
 
+def _likeness(tokens: Column) -> Column:
+    """Hash of the word with the smallest hash and its neighbours.
+
+    Lines that differ in one word mostly agree.
+    """
+    return let(F.transform(tokens, lambda w: F.xxhash64(w)), lambda hashes: F.xxhash64(F.slice(
+        tokens, F.greatest(F.array_position(hashes, F.array_min(hashes)).cast("int") - 1, F.lit(1)),
+        3), F.lit("like")))
+
+
 def _line_facts(text: Column) -> Column:
-    """(hash, words) of each different line, compared by its lower-cased words."""
+    """(words, hash, likeness) of each different line, compared by its lower-cased words."""
     lines = F.transform(F.split(F.lower(F.coalesce(text, F.lit(""))), "\n"), lambda x: let(
-        words(x), lambda w: F.struct(F.size(w).alias("words"), F.xxhash64(w).alias("line"))))
+        words(x), lambda w: F.when(F.size(w) > 0, F.struct(
+            F.size(w).alias("words"), F.xxhash64(w).alias("line"),
+            _likeness(w).alias("like")))))
     return F.array_distinct(F.filter(lines, lambda x: x["words"] > 0))
 
 
@@ -101,18 +115,41 @@ def _text_key(df: DataFrame) -> DataFrame:
 KEY = ["_host", "_text", "_text2"]
 
 
-def frequent_lines(lines: DataFrame, max_texts: int = MAX_TEXTS) -> DataFrame:
-    """Boilerplate: columns _host and line.
+def _anchor(facts: Column, often: Column) -> Column:
+    """Hash that near copies share and pages with text of their own do not.
+
+    ``often`` has the hashes and likenesses of lines found in many texts.
+    """
+    def size(lines: Column) -> Column:
+        return F.aggregate(lines, F.lit(0), lambda total, x: total + x["words"])
+
+    left = F.filter(facts, lambda x: ~F.array_contains(often, x["line"]))
+    return let(left, lambda rest: let(
+        F.filter(rest, lambda x: ~F.array_contains(often, x["like"])),
+        lambda own: F.when(2 * size(own) > size(rest), F.array_min(F.transform(
+            own, lambda x: x["like"]))).otherwise(F.array_max(facts)["like"])))
+
+
+def boilerplate_lines(texts: DataFrame, max_texts: int = MAX_TEXTS) -> DataFrame:
+    """Boilerplate of each text that has any: the text key, line and words.
 
-    ``lines`` has a row per document and different line: the text key, the
-    line, and the document's anchor line.
+    ``texts`` has a row per different text: the text key and the facts of its lines.
     """
-    texts = lines.select(*KEY, "line", "anchor").distinct()
-    company = texts.groupBy("_host", "line", "anchor").agg(F.count("*").alias("together"))
-    return (company.groupBy("_host", "line")
-            .agg(F.sum("together").alias("texts"), F.max("together").alias("closest"))
-            .where((F.col("texts") > max_texts) & (2 * F.col("closest") < F.col("texts")))
-            .select("_host", "line"))
+    hashes = F.array_distinct(F.concat(F.transform("facts", lambda x: x["line"]),
+                                       F.transform("facts", lambda x: x["like"])))
+    each = texts.select(*KEY, F.explode(hashes).alias("hash"))
+    often = (each.groupBy("_host", "hash").agg(F.count("*").alias("texts"))
+             .where(F.col("texts") > max_texts).select("_host", "hash"))
+    found = each.join(often, ["_host", "hash"]).groupBy(*KEY).agg(F.collect_set("hash").alias("often"))
+    shared = F.filter("facts", lambda x: F.array_contains("often", x["line"]))
+    lines = written(texts.join(found, KEY).select(
+        *KEY, _anchor(F.col("facts"), F.col("often")).alias("anchor"), F.inline(shared)),
+        "quality-lines")
+    company = lines.groupBy("_host", "line", "anchor").agg(F.count("*").alias("together"))
+    boilerplate = (company.groupBy("_host", "line")
+                   .agg(F.sum("together").alias("texts"), F.max("together").alias("closest"))
+                   .where(2 * F.col("closest") < F.col("texts")).select("_host", "line"))
+    return lines.join(boilerplate, ["_host", "line"]).select(*KEY, "line", "words")
 
 
 def apply_quality_rules(docs: DataFrame, max_texts: int = MAX_TEXTS) -> DataFrame:
@@ -128,11 +165,9 @@ def apply_quality_rules(docs: DataFrame, max_texts: int = MAX_TEXTS) -> DataFram
     """
     docs = docs.drop(*ADDED, "kept_text")
     keyed = _text_key(docs)
-    lines = (keyed.select(*KEY, _line_facts(F.col("text")).alias("facts"))
-             .withColumn("anchor", F.array_max("facts")["line"])
-             .select(*KEY, "anchor", F.inline("facts")))
-    boilerplate = frequent_lines(lines, max_texts)
-    removed = (lines.distinct().join(boilerplate, ["_host", "line"]).groupBy(*KEY)
+    texts = written(keyed.select(*KEY, _line_facts(F.col("text")).alias("facts"))
+                    .dropDuplicates(KEY), "quality-texts")
+    removed = (boilerplate_lines(texts, max_texts).groupBy(*KEY)
                .agg(F.sum("words").alias("removed_words"), F.collect_set("line").alias("_lines")))
     out = (keyed.withColumn("_m", text_metrics(F.col("text")))
            .select(*docs.columns, *KEY, "_m.*").join(removed, KEY, "left"))
