@@ -155,3 +155,16 @@ def test_token_level():
     # Rates up to 3: the small source gives three times its tokens, the others the rest.
     level = mixing.token_level([(300.0, 1.0), (300.0, 1.0), (3.0, 1.0)], 3, 0)
     assert 2 * level + 3 == pytest.approx(201)
+
+
+def test_every_source_has_its_own_target(spark):
+    rng = random.Random(10)
+    rows = [(i, f"s{i % 100}", " ".join(prose(rng, 20))) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(4)
+    weights = {f"s{i}": 1 + i % 2 for i in range(100)}
+    for given in (None, weights):
+        used = defaultdict(float)
+        for r in mixing.mix_sources(docs, given).collect():
+            used[r.source] += r.rate * r.tokens / 400
+        for source, rate in used.items():
+            assert abs(rate - (0.95 if given is None else 0.475 * weights[source])) < 0.1, source

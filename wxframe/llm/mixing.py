@@ -12,6 +12,10 @@ gradient steps do this: a step moves every rate against the mismatch of its
 sources and projects it back between the bounds. As each step is linear before
 the projection, the steps so far add up to one number per source, so a pass reads
 one narrow table and sends one sum per source to the driver.
+
+Words tell only the largest sources apart; all smaller ones are read as one. Each
+still has a target of its own, kept in a table: its documents start at the rate
+that meets it, and the fit moves them together.
 """
 
 from __future__ import annotations
@@ -30,7 +34,8 @@ from wxframe.llm.common import documents, hashed_sample, row_key, words, written
 # Labelled documents learnt from at most, and word buckets they are described by.
 MAX_LABELLED = 5_000
 FEATURES = 128
-# Sources with a target of their own at most; the others count as one.
+# Sources told apart by words at most. The others are read as one, but each has its
+# own target.
 MAX_SOURCES = 64
 OTHER = "(other sources)"
 TRUST = 0.95
@@ -87,7 +92,7 @@ def membership(docs: DataFrame, sources: list[str], limit: int = MAX_LABELLED) -
 
 def _rate(steps: list[float], max_rate: float) -> Column:
     """Rates after steps that add up to ``steps`` per source, between the bounds."""
-    moved = F.lit(1.0)
+    moved = F.col("start")
     for i, step in enumerate(steps):
         moved = moved - F.get("share", F.lit(i)) * step
     return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
@@ -127,24 +132,52 @@ def token_level(sizes: list[tuple[float, float]], max_rate: float, least_kept: f
     return max(level, _filled(sizes, least_kept * total))
 
 
-def fit_rates(members: DataFrame, weights: list[float], max_rate: float, least_kept: float = 0.0,
+def _targets(members: DataFrame, weights: list[float], smaller: DataFrame | None,
+             max_rate: float, least_kept: float) -> tuple[list[float], DataFrame]:
+    """Target tokens of each place in share, and ``members`` with the rates to start from.
+
+    Rates start at 1. ``smaller`` has source and weight of the sources that share the
+    last place: their documents start at the rate that meets their own source's
+    target, and the last place's target is the sum of theirs.
+    """
+    present = list(members.agg(*[F.coalesce(F.sum(F.col("tokens") * F.get("share", F.lit(i))),
+                                            F.lit(0.0)) for i in range(len(weights))]).first())
+    most = [max_rate * p for p in present]
+    sizes = [(m, w) for m, w in zip(most, weights) if m > 0 and w > 0]
+    if smaller is None:
+        level = token_level(sizes, max_rate, least_kept)
+        return ([min(m, level * w) if w > 0 else 0.0 for m, w in zip(most, weights)],
+                members.withColumn("start", F.lit(1.0)))
+    have, weight = F.col("have"), F.col("weight")
+    table = written(members.groupBy("source").agg((max_rate * F.sum("tokens")).alias("have"))
+                    .join(smaller, "source"), "mixing-sources")
+    # Sources with about the same tokens per weight count together.
+    alike = (table.where((have > 0) & (weight > 0)).groupBy(F.floor(64 * F.log2(have / weight)))
+             .agg(F.sum(have), F.sum(weight)).collect())
+    level = token_level(sizes + [(r[1], r[2]) for r in alike], max_rate, least_kept)
+    goal = F.when(weight > 0, F.least(have, level * weight)).otherwise(0.0)
+    table = table.select("source", goal.alias("goal"), F.when(have > 0, max_rate * goal / have)
+                         .otherwise(1.0).alias("start"))
+    targets = [min(m, level * w) if w > 0 else 0.0 for m, w in zip(most, weights)]
+    targets[-1] = table.agg(F.sum("goal")).first()[0] or 0.0
+    started = members.join(table.drop("goal"), "source", "left").withColumn(
+        "start", F.coalesce("start", F.lit(1.0)))
+    return targets, written(started, "mixing-started")
+
+
+def fit_rates(members: DataFrame, targets: list[float], max_rate: float,
               passes: int = PASSES) -> tuple[list[float], list[float]]:
-    """Steps per source that make token totals match, and the totals reached.
+    """Steps per place in share that make token totals match, and the totals reached.
 
-    ``members`` has tokens and share. The targets are in proportion to ``weights``
-    (see ``token_level``), but no source's exceeds its tokens at ``max_rate``.
+    ``members`` has tokens, share and start.
     """
-    count = len(weights)
+    count = len(targets)
     share = [F.get("share", F.lit(i)) for i in range(count)]
     tokens = F.col("tokens")
     have = members.agg(
-        *[F.coalesce(F.sum(tokens * s), F.lit(0.0)) for s in share],
+        *[F.coalesce(F.sum(tokens * F.col("start") * s), F.lit(0.0)) for s in share],
         *[F.coalesce(F.sum(tokens * s * s), F.lit(0.0)) for s in share]).first()
     present, own = list(have)[:count], list(have)[count:]
-    most = [max_rate * p for p in present]
-    level = token_level([(m, w) for m, w in zip(most, weights) if m > 0 and w > 0], max_rate,
-                        least_kept)
-    targets = [min(m, level * w) if w > 0 else 0.0 for m, w in zip(most, weights)]
     steps, reached, before = [0.0] * count, present, math.inf
     # A source's own tokens scale its steps; sources hardly anyone belongs to stay put.
     least = TOLERANCE * sum(present)
@@ -164,8 +197,8 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None,
                 max_rate: float = 1.0) -> DataFrame:
     """Per document: key columns, doc_id, source, tokens, rate and copies.
 
-    ``weights`` gives target weights by source, at most ``MAX_SOURCES``; sources
-    it lacks share the rest's own weight of zero. By default every source is
+    ``weights`` gives target weights by source; sources it lacks have a weight of
+    zero. By default every source is
     weighted by its tokens to the power ``TEMPERATURE``. A source too small for its
     target is used as far as it goes and the others keep theirs. ``copies`` is the rate
     rounded up or down by a hash of the document, so that totals hold on average
@@ -178,22 +211,28 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None,
     slim = docs.select("doc_id", "source", "text")
     least_kept = LEAST_KEPT if weights is None else 0.0
     if weights is None:
-        sizes = (slim.where("source is not null").groupBy("source")
-                 .agg(F.sum(F.length("text")).alias("size")))
-        largest = sizes.orderBy(F.desc("size"), "source").limit(MAX_SOURCES - 1).collect()
-        rest = (sizes.agg(F.sum("size")).first()[0] or 0) - sum(r["size"] or 0 for r in largest)
-        weights = {r.source: float(r["size"] or 0) ** TEMPERATURE for r in largest}
-        if rest or not weights:  # without any source all documents count as one
-            weights[OTHER] = float(rest or 1) ** TEMPERATURE
-    if len(weights) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources with a target")
-    sources = sorted(weights, key=lambda s: (s == OTHER, s))
-    if OTHER not in weights:
-        sources.append(OTHER)
+        size = F.coalesce(F.sum(F.length("text")), F.lit(0))
+        every = (slim.where("source is not null").groupBy("source")
+                 .agg(F.pow(size, F.lit(TEMPERATURE)).alias("weight")))
+        largest = every.orderBy(F.desc("weight"), "source").limit(MAX_SOURCES).collect()
+        weights = {r.source: r.weight for r in largest}
+    else:
+        given = docs.sparkSession.createDataFrame(
+            [(s, float(w)) for s, w in weights.items()], "source string, weight double")
+        every = (slim.where("source is not null").select("source").distinct()
+                 .join(given, "source", "left").fillna(0.0, "weight"))
+    smaller = None
+    if len(weights) >= MAX_SOURCES:
+        named = sorted(weights, key=lambda s: (-weights[s], s))[:MAX_SOURCES - 1]
+        smaller = every.where(~F.col("source").isin(named))
+        weights = {s: weights[s] for s in named}
+    # Without any source all documents count as one.
+    sources = [*sorted(weights), OTHER]
+    shares = [*(float(weights[s]) for s in sources[:-1]), 0.0 if weights else 1.0]
     keyed, key = row_key(slim, "_mix")
     members = written(membership(keyed, sources).drop("text"), "mixing-members")
-    steps, _ = fit_rates(members, [float(weights.get(s, 0.0)) for s in sources], max_rate,
-                         least_kept)
+    targets, members = _targets(members, shares, smaller, max_rate, least_kept)
+    steps, _ = fit_rates(members, targets, max_rate)
     uniform = (F.pmod(F.xxhash64(*key), F.lit(1 << 30)) + 0.5) / (1 << 30)
     return (members.withColumn("rate", _rate(steps, max_rate))
             .select(*key, "doc_id", "source", "tokens", "rate",
