@@ -8,9 +8,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from wxframe.sources import payloads as P
 from wxframe.sources.tables import (
-    ARCHIVE_RESPONSES_SCHEMA, PRECIP_POLLS_SCHEMA, PRIMARY_POLLS_SCHEMA,
+    ARCHIVE_RESPONSES_SCHEMA, PRECIP_POLLS_SCHEMA, PRIMARY_POLLS_SCHEMA, read_table,
 )
 
 HOURLY_NAMES = list(P.HOURLY_FIELDS)
@@ -92,3 +94,23 @@ def test_current_first_weather_entry(spark):
     assert got[2].weather_code is None and got[2].description is None
     reasons = {r.record_id: r.reason for r in P.quarantine_polls(df).collect()}
     assert reasons == {3: "bad_timestamp", 4: "http_error"}
+
+
+def test_code_outside_the_integer_range_is_missing(spark):
+    body = archive_body(["2024-07-01T00:00"]).replace('"weathercode": [3]', '"weathercode": [99999999999]')
+    df = responses(spark, [(1, 200, body.replace('"weathercode": [2.0]', '"weathercode": [-99999999999]'))])
+    (hour,), (day,) = P.parse_archive_hourly(df).collect(), P.parse_archive_daily(df).collect()
+    assert hour.weather_code is None and hour.pressure == 1.0
+    assert day.weather_code is None and day.max_temperature == 2.0
+
+
+def test_one_pass_gives_the_rows_of_both_parsers(spark, odd_dir):
+    df = read_table(spark, odd_dir, "archive_responses")
+    positions = P.archive_positions(df)
+    rows = P.accepted_rows(positions).distinct()
+    for kind, parse, columns in (("hourly", P.parse_archive_hourly, P.HOURLY_COLUMNS),
+                                 ("daily", P.parse_archive_daily, P.DAILY_COLUMNS)):
+        keys = ["request_id", "station_id", "position", "datetime", *columns]
+        got, want = rows.where(F.col("data_type") == kind).select(keys), parse(df).select(keys)
+        assert got.count() == want.count() > 0
+        assert got.exceptAll(want).count() == 0

@@ -85,7 +85,8 @@ def test_absent_array_and_distant_time_are_quarantined(spark):
 
 def test_forecast_text_survives_the_file(spark, tmp_path):
     lines = [(1, i, date, desc, 1.5, None) for i, (date, desc) in enumerate(
-        [("2024-01-01", " clear "), ("", 'say "rain"'), (None, None), (" ", "a,b"), ("NaT", "")])]
+        [("2024-01-01", " clear "), ("", 'say "rain"'), (None, None), (" ", "a,b"), ("NaT", ""), ("\\N", "\\\\N"), ("a\nb\r\nc\r", '\\"\n"'), ("é\t", "\\"),
+         ("\n", 'ends in a quote"')])]
     df = spark.createDataFrame(lines, "station_id long, line_no int, date string, desc string, "
                                       "temp double, hum double")
     write_forecast_csv(df, str(tmp_path / "f"))

@@ -13,9 +13,11 @@ from wxframe.plans import nowcast as N
 from wxframe.plans.features import DERIVED_COLUMNS, derived_features
 from wxframe.plans.ingest import refetch_plan
 from wxframe.plans.publish import forecast_cards_job
-from wxframe.plans.upkeep import TABLE_COLUMNS, fill_newest, upkeep
+from wxframe.plans.history import repair_newest
+from wxframe.plans.upkeep import TABLE_COLUMNS, upkeep
 from wxframe.sources.fetch import landed_replies, polls_by_provider
 from wxframe.sources.forecasts import read_published
+from wxframe.sources.monthly import read_months, write_months
 from wxframe.sources.tables import (
     ENRICHED_SCHEMA, READINGS_SCHEMA, read_table, scan_enriched, scan_readings,
 )
@@ -72,13 +74,16 @@ def test_upkeep_features_come_from_the_history_known_then(spark, small_dir, roun
     assert got.exceptAll(expected).count() == 0
 
 
-def test_newest_row_takes_what_it_lacks(spark):
+def test_newest_row_takes_what_it_lacks(spark, tmp_path):
     rows = [{"id": i, "station_id": 1, "datetime": NOON + dt.timedelta(hours=i),
              "temperature": t, "wind_direction_sin": s, "humidity_rolling_mean_3": h}
             for i, (t, s, h) in enumerate([(9.0, 0.5, None), (1.0, 0.7, None), (None, None, None),
                                            (3.0, None, 50.0)])]
     rows.append({"id": 9, "station_id": 2, "datetime": NOON})
-    got = {r.id: r for r in fill_newest(table_rows(spark, rows, ENRICHED_SCHEMA)).collect()}
+    path = str(tmp_path / "table")
+    write_months(table_rows(spark, rows, ENRICHED_SCHEMA), path)
+    assert repair_newest(spark, path) == ["2024-05"]
+    got = {r.id: r for r in read_months(spark, path).collect()}
     assert len(got) == 5
     assert got[3].temperature_rolling_mean_3 == 2.0
     assert got[3].humidity_rolling_mean_3 == 50.0

@@ -97,7 +97,9 @@ def quarantine_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     are what the parse jobs return.
     """
     responses, polls = _tables(spark, data_dir, "archive_responses", "primary_polls")
-    rejected = P.quarantine(responses, polls)
+    bad = F.coalesce("reason", "hourly.reason", "daily.reason").isNotNull()
+    archive = staged(P.archive_positions(responses).where(bad), "rejected_positions")
+    rejected = P.rejected_units(archive).unionByName(P.quarantine_polls(polls))
     path = new_location(spark, "quarantine")
     rejected.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
@@ -137,20 +139,17 @@ def insert_if_absent_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- loads -----------------------------------------------------------------
 
-def archive_rows(responses: DataFrame) -> DataFrame:
-    """Observation rows from archive responses, one per natural key.
-
-    A key delivered by several responses keeps the latest request (by
-    ``requested_at``, then ``request_id``).
-    """
-    meta = ["request_id", "station_id", "requested_at", "position", "datetime"]
-    hourly = (P.archive_hourly_positions(responses).where(F.col("reason").isNull())
-              .select(*meta, *P.HOURLY_COLUMNS, F.lit("hourly").alias("data_type")))
-    daily = (P.archive_daily_positions(responses).where(F.col("reason").isNull())
-             .select(*meta, *P.DAILY_COLUMNS, F.lit("daily").alias("data_type")))
-    rows = hourly.unionByName(daily, allowMissingColumns=True)
+def newest_delivery(rows: DataFrame) -> DataFrame:
+    """One of the accepted archive rows per natural key: that of the latest request."""
     picked = latest_per_key(rows, NATURAL_KEY, ["requested_at", "request_id", "position"])
-    return conform(picked.withColumn("is_processed", F.lit(False)))
+    return picked.withColumn("is_processed", F.lit(False))
+
+
+def staged(rows: DataFrame, kind: str = "parsed_rows") -> DataFrame:
+    """The rows, stored so that later steps do not parse again."""
+    path = new_location(rows.sparkSession, kind)
+    rows.write.mode("errorifexists").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def archive_load(responses: DataFrame, readings: DataFrame, table_path: str | None = None,
@@ -159,22 +158,28 @@ def archive_load(responses: DataFrame, readings: DataFrame, table_path: str | No
 
     Returns the rows whose natural key the table did not hold, numbered in
     load order. When paths are given, rejected units and new rows are written
-    there.
+    there. Each body is parsed once; rows and rejects are read from the stored
+    positions.
     """
-    absent = archive_rows(responses).join(readings.select(*NATURAL_KEY), NATURAL_KEY, "left_anti")
-    new_rows = conform(number_in_load_order(_staged(absent), readings))
+    positions = staged(P.archive_positions(responses), "archive_positions")
+    new_rows = conform(absent_rows(positions, readings))
     if quarantine_path:
-        P.quarantine_archive(responses).write.mode("append").parquet(quarantine_path)
+        P.rejected_units(positions).write.mode("append").parquet(quarantine_path)
     if table_path:
         append_rows(new_rows, table_path)
     return new_rows
 
 
-def _staged(rows: DataFrame) -> DataFrame:
-    """Parsed rows, stored so that numbering them does not parse again."""
-    path = new_location(rows.sparkSession, "parsed_rows")
-    rows.write.mode("errorifexists").parquet(path)
-    return rows.sparkSession.read.parquet(path)
+def absent_rows(positions: DataFrame, readings: DataFrame,
+                numbered_after: DataFrame | None = None) -> DataFrame:
+    """Rows of stored archive positions that ``readings`` lack, numbered in load order.
+
+    Each keeps the request_id that delivered it. ``readings`` may be the part of a table
+    that covers the positions, if ``numbered_after`` is the whole.
+    """
+    rows = newest_delivery(P.accepted_rows(positions))
+    absent = rows.join(readings.select(*NATURAL_KEY), NATURAL_KEY, "left_anti")
+    return number_in_load_order(staged(absent), numbered_after or readings)
 
 
 def archive_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,7 +215,7 @@ def current_load(polls: DataFrame, polls_b: DataFrame, stations: DataFrame,
     rows = current_rows(polls, polls_b, stations)
     stored = readings.select("station_id", "datetime")
     inserted = insert_if_absent(rows, stored, ["station_id", "datetime"], ["polled_at", "poll_id"])
-    out = conform(number_in_load_order(_staged(inserted), readings))
+    out = conform(number_in_load_order(staged(inserted), readings))
     if table_path:
         append_rows(out, table_path)
     return out
@@ -403,7 +408,7 @@ SELECT request_id, station_id, position, datetime,
   {_elem('precipitation')} AS precipitation, {_elem('snowfall')} AS snowfall,
   {_elem('surface_pressure')} AS pressure, {_elem('windspeed_10m')} AS wind_speed,
   {_elem('winddirection_10m')} AS wind_direction,
-  CAST({_elem('weathercode')} AS INTEGER) AS weather_code
+  TRY_CAST({_elem('weathercode')} AS INTEGER) AS weather_code
 FROM v WHERE datetime IS NOT NULL AND long_enough
 """
 REFETCH_PLAN_SQL = f"""
@@ -428,7 +433,7 @@ FROM ranges r LEFT JOIN stations s ON s.station_id = r.station_id
 PARSE_ARCHIVE_DAILY_SQL = f"""
 WITH {_DAILY_POS}
 SELECT request_id, station_id, position, datetime,
-  CAST({_elem('weathercode')} AS INTEGER) AS weather_code,
+  TRY_CAST({_elem('weathercode')} AS INTEGER) AS weather_code,
   {_elem('temperature_2m_max')} AS max_temperature,
   {_elem('temperature_2m_min')} AS min_temperature,
   {_elem('apparent_temperature_max')} AS mean_apparent_temp,

@@ -1,4 +1,4 @@
-"""Forecast files: CSV with a header, one folder per station, a new set per run."""
+"""Forecast files: CSV with a header, sorted by station, a new set per run."""
 
 from __future__ import annotations
 
@@ -11,35 +11,42 @@ from pyspark.sql import types as T
 from wxframe.functions import parse_iso_date
 
 FORECAST_FILE_SCHEMA = T.StructType([
+    T.StructField("station_id", T.LongType()),
     T.StructField("date", T.StringType()),
     T.StructField("desc", T.StringType()),
     T.StructField("temp", T.DoubleType()),
     T.StructField("hum", T.DoubleType()),
 ])
 
-
-# NULL has a mark of its own, so that empty text, spaces and quotes survive.
-TEXT_AS_IS = {"header": True, "nullValue": "\\N",
+# NULL has a mark of its own, so that empty text survives. Text that begins like the
+# mark gets one more backslash. Quotes are doubled, as other CSV readers expect.
+NULL_MARK = "\\N"
+TEXT_AS_IS = {"header": True, "nullValue": NULL_MARK, "escape": '"', "multiLine": True,
               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+TEXTS = ["date", "desc"]
+# A file with line breaks in its texts is read by one task, so files are kept small.
+FILE_LINES = 1_000_000
 
 
 def write_forecast_csv(forecast: DataFrame, path: str) -> None:
     """Write forecast files to the new folder ``path``: header, no index column.
 
-    Each station's lines land in ``station_id=<id>/`` in line order. A folder
+    The files hold ranges of stations, each station's lines in order. A folder
     that exists is refused; ``publish_forecast`` replaces an earlier forecast.
     """
-    (forecast.repartition("station_id")
-     .sortWithinPartitions("station_id", "line_no")
-     .select("station_id", "date", "desc", "temp", "hum")
-     .write.mode("errorifexists").options(**TEXT_AS_IS).partitionBy("station_id").csv(path))
+    order = ["station_id", "line_no"]
+    marked = {c: F.when(F.col(c).cast("string").startswith("\\"), F.concat(F.lit("\\"), c))
+              .otherwise(F.col(c).cast("string")) for c in TEXTS}
+    (forecast.repartitionByRange(*order).sortWithinPartitions(*order)
+     .withColumns(marked).select(*FORECAST_FILE_SCHEMA.names)
+     .write.mode("errorifexists").options(**TEXT_AS_IS, maxRecordsPerFile=FILE_LINES).csv(path))
 
 
 def read_forecast_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read forecast files back with an explicit schema; dates stay text."""
-    schema = T.StructType([*FORECAST_FILE_SCHEMA.fields,
-                           T.StructField("station_id", T.LongType())])
-    return spark.read.schema(schema).options(**TEXT_AS_IS).csv(path)
+    lines = spark.read.schema(FORECAST_FILE_SCHEMA).options(**TEXT_AS_IS).csv(path)
+    return lines.withColumns({c: F.when(F.col(c).startswith("\\"), F.substring(c, 2, 1 << 30))
+                              .otherwise(F.col(c)) for c in TEXTS})
 
 
 def _run_folder(path: str, run_at: dt.datetime) -> str:

@@ -13,6 +13,9 @@ rejected with a reason, and the rest of the response is kept.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,45 +95,60 @@ def once_per(df: DataFrame, key: str) -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def _object_positions(df: DataFrame, obj: str, fields: dict[str, str | None],
-                      time_parser) -> DataFrame:
-    """One row per position of an archive object, with validity and reason.
+def _wrapped_arrays(obj: str, fields: dict[str, str | None]) -> list[Column]:
+    """An archive object's arrays, each element wrapped in a one-field struct.
 
-    Each array is read from the payload once, its elements wrapped in a
-    one-field struct and all arrays zipped by position. Zipping pads shorter
-    arrays with NULL, and a wrapped present element is never NULL, so a NULL
-    wrapper marks a position some array does not reach. Positions run over
-    the longest array; all work stays linear in the array length.
+    Zipping pads shorter arrays with NULL, and a wrapped present element is never
+    NULL, so a NULL wrapper marks a position that some array does not reach.
     """
     wrapped = []
     for name in fields:
         t = "array<string>" if name in _STRING_FIELDS else "array<double>"
-        arr = _get(F.col("_v"), f"$.{obj}.{name}", t)
         # An absent array counts as an empty one: every position is then short.
-        arr = F.coalesce(arr, F.array().cast(t))
-        wrapped.append(F.transform(arr, lambda x: F.struct(x.alias("v"))).alias(name))
-    exploded = df.select("*", F.posexplode(F.arrays_zip(*wrapped)).alias("position", "_e"))
-    raw_time = F.col("_e.time.v")
-    values = {}
+        arr = F.coalesce(_get(F.col("_v"), f"$.{obj}.{name}", t), F.array().cast(t))
+        wrapped.append(F.transform(arr, lambda x: F.struct(x.alias("v"))).alias(f"{obj}_{name}"))
+    return wrapped
+
+
+def _position_columns(obj: str, fields: dict[str, str | None], time_parser) -> dict[str, Column]:
+    """Time, measures and rejection reason of one zipped position ``_e``.
+
+    A weather code outside the integer range gives NULL, like any field that is
+    no number.
+    """
+    raw_time = F.col(f"_e.{obj}_time.v")
+    dt = time_parser(raw_time)
+    cols = {"raw": raw_time, "datetime": dt}
     for name, out in fields.items():
-        if out is None:
-            continue
-        elem = F.col(f"_e.{name}.v")
+        elem = F.col(f"_e.{obj}_{name}.v")
         if name in ("sunrise", "sunset"):
-            values[out] = parse_sun_time(elem)
+            elem = parse_sun_time(elem)
         elif out == "weather_code":
-            values[out] = elem.cast("int")
-        else:
-            values[out] = elem
-    short = F.lit(False)
-    for name in fields:
-        short = short | F.col(f"_e.{name}").isNull()
-    dt = time_parser(raw_time)
-    reason = (F.when(dt.isNull(), "bad_timestamp")
-              .when(short, "short_array"))
-    return exploded.withColumns({"raw": raw_time, "datetime": dt, **values,
-                                 "reason": reason, "object": F.lit(obj),
-                                 "_in_time": F.col("_e.time").isNotNull()})
+            elem = elem.try_cast("int")
+        if out:
+            cols[out] = elem
+    short = reduce(or_, [F.col(f"_e.{obj}_{name}").isNull() for name in fields])
+    cols["reason"] = F.when(dt.isNull(), "bad_timestamp").when(short, "short_array")
+    return cols
+
+
+def _daily_time(text: Column) -> Column:
+    return parse_iso_date(text).cast("timestamp_ntz")
+
+
+OBJECTS = {"hourly": (HOURLY_FIELDS, parse_iso_minute), "daily": (DAILY_FIELDS, _daily_time)}
+
+
+def _object_positions(df: DataFrame, obj: str) -> DataFrame:
+    """One row per position of one archive object, over its longest array.
+
+    Every array is read from the payload once and all work stays linear in its length.
+    """
+    fields, time_parser = OBJECTS[obj]
+    zipped = F.arrays_zip(*_wrapped_arrays(obj, fields))
+    return df.select("*", F.posexplode(zipped).alias("position", "_e")).withColumns({
+        **_position_columns(obj, fields, time_parser), "object": F.lit(obj),
+        "_in_time": F.col(f"_e.{obj}_time").isNotNull()})
 
 
 def archive_responses_checked(responses: DataFrame) -> DataFrame:
@@ -142,14 +160,55 @@ def archive_responses_checked(responses: DataFrame) -> DataFrame:
 def archive_hourly_positions(responses: DataFrame) -> DataFrame:
     """Every hourly position of every accepted response, valid or not."""
     ok = archive_responses_checked(responses).where(F.col("reason").isNull()).drop("reason")
-    return _object_positions(ok, "hourly", HOURLY_FIELDS, parse_iso_minute)
+    return _object_positions(ok, "hourly")
 
 
 def archive_daily_positions(responses: DataFrame) -> DataFrame:
     """Every daily position of every accepted response, valid or not."""
     ok = archive_responses_checked(responses).where(F.col("reason").isNull()).drop("reason")
-    return _object_positions(ok, "daily", DAILY_FIELDS,
-                             lambda s: parse_iso_date(s).cast("timestamp_ntz"))
+    return _object_positions(ok, "daily")
+
+
+def archive_positions(responses: DataFrame) -> DataFrame:
+    """Everything a load needs from archive responses, each body parsed once.
+
+    One row per position with its hourly and its daily part as structs (NULL
+    where the object is shorter); a response rejected whole gives one row with its
+    ``reason`` and no position. ``accepted_rows`` and ``rejected_units`` split the
+    stored result. Repeated deliveries are parsed like any other, which is cheaper
+    than shuffling all texts to find them; the split drops their repeats.
+    """
+    df = with_payload(responses)
+    df = df.withColumn("reason", response_status(df))
+    arrays = [a for obj, (fields, _) in OBJECTS.items() for a in _wrapped_arrays(obj, fields)]
+    ok = F.when(F.col("reason").isNull(), F.arrays_zip(*arrays))
+    rows = df.select("request_id", "station_id", "requested_at", "reason",
+                     F.posexplode_outer(ok).alias("position", "_e"))
+    parts = []
+    for obj, (fields, time_parser) in OBJECTS.items():
+        present = reduce(or_, [F.col(f"_e.{obj}_{name}").isNotNull() for name in fields])
+        cols = _position_columns(obj, fields, time_parser)
+        parts.append(F.when(present, F.struct(*[c.alias(n) for n, c in cols.items()])).alias(obj))
+    return rows.select("request_id", "station_id", "requested_at", "reason", "position", *parts)
+
+
+def accepted_rows(positions: DataFrame) -> DataFrame:
+    """Valid hourly and daily rows of ``archive_positions``, with their data_type."""
+    kinds = [positions.where(F.col(obj).isNotNull() & F.col(f"{obj}.reason").isNull()).select(
+        "request_id", "station_id", "requested_at", "position", F.lit(obj).alias("data_type"),
+        f"{obj}.*").drop("reason", "raw") for obj in OBJECTS]
+    return kinds[0].unionByName(kinds[1], allowMissingColumns=True)
+
+
+def rejected_units(positions: DataFrame) -> DataFrame:
+    """Rejected responses and positions of ``archive_positions``, each once."""
+    whole = positions.where(F.col("reason").isNotNull()).withColumn("object", F.lit("response"))
+    parts = [positions.where(F.col(f"{obj}.reason").isNotNull())
+             .withColumns({"object": F.lit(obj), "reason": F.col(f"{obj}.reason")})
+             for obj in OBJECTS]
+    return reduce(DataFrame.union, [df.select(
+        F.lit("archive").alias("source"), "object", F.col("request_id").alias("record_id"),
+        F.col("position").cast("int").alias("position"), "reason") for df in [whole, *parts]]).distinct()
 
 
 HOURLY_COLUMNS = ["temperature", "relative_humidity", "apparent_temperature", "precipitation",
@@ -263,18 +322,7 @@ def quarantine_archive(responses: DataFrame) -> DataFrame:
     A response rejected whole yields one row with a NULL position and its
     positions are not listed.
     """
-    whole = (archive_responses_checked(responses).where(F.col("reason").isNotNull())
-             .select(F.lit("archive").alias("source"), F.lit("response").alias("object"),
-                     F.col("request_id").alias("record_id"),
-                     F.lit(None).cast("int").alias("position"), "reason"))
-    out = whole
-    for positions in (archive_hourly_positions(responses), archive_daily_positions(responses)):
-        out = out.unionByName(
-            positions.where(F.col("reason").isNotNull())
-            .select(F.lit("archive").alias("source"), "object",
-                    F.col("request_id").alias("record_id"), F.col("position").cast("int"),
-                    "reason"))
-    return out.select(*QUARANTINE_COLUMNS)
+    return rejected_units(archive_positions(responses))
 
 
 def quarantine_polls(polls: DataFrame) -> DataFrame:
