@@ -58,7 +58,7 @@ def test_boilerplate_goes_and_copies_stay(spark):
         rows.append((i, f"{prose(rng, 40)}\n{menu.upper()}", "a", 1))
     first, second = prose(rng, 60), prose(rng, 40)
     for i in range(200, 300):  # near copies: one word of the second line differs
-        rows.append((i, f"{first}\n{second} {i}\n{first[:200]}", "a", 1))
+        rows.append((i, f"{first}\n{second} {i}\n{first[:100]}", "a", 1))
     rows += [(300, None, None, None), (300, None, None, None), (None, prose(rng, 30), None, 0)]
     rows += [(400 + i, f"{prose(rng, 40)}\n{footer}", "b", 1) for i in range(5)]  # rare here
     docs = spark.createDataFrame(rows, "doc_id int, text string, source string, kept int").repartition(6)
@@ -92,3 +92,33 @@ def test_pages_of_little_but_a_shared_menu_are_depleted(spark):
     docs = spark.createDataFrame(rows, "doc_id int, text string, source string").repartition(4)
     for r in quality.apply_quality_rules(docs).collect():
         assert (r.removed_words, r.kept) == ((40, False) if r.source == "menus" else (0, True))
+
+
+def test_near_copies_stay_wherever_the_changed_word_lies(spark):
+    rng = random.Random(21)
+    rows = []
+    for group in range(60):  # 60 copies each; one word at a fixed place of one line differs
+        shared = prose(rng, 60)
+        line, size = prose(rng, [12, 5, 30][group % 3]).split(), [12, 5, 30][group % 3]
+        for i in range(60):
+            line[group % size] = f"changed{i}"
+            rows.append((len(rows), f"{shared}\n{' '.join(line)}", f"host{group % 4}"))
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string").repartition(4)
+    out = quality.apply_quality_rules(docs).collect()
+    assert all(r.kept and r.removed_words == 0 for r in out)
+
+
+def test_removed_lines_equal_a_plain_count(spark):
+    rng = random.Random(22)
+    lines = [prose(rng, 4) for _ in range(12)]
+    rows = []  # pages of two hosts: text of their own and some lines of a common stock
+    for i in range(300):
+        stock = [line for k, line in enumerate(lines) if rng.random() < (k + 1) / 13]
+        rows.append((i, "\n".join([prose(rng, 40), *stock]), f"h{i % 2}"))
+    counts = Counter((host, line) for _, text, host in rows for line in set(text.split("\n")))
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string").repartition(4)
+    got = {r.doc_id: r for r in quality.apply_quality_rules(docs, max_texts=50).collect()}
+    for i, text, host in rows:
+        kept = [line for line in text.split("\n") if counts[host, line] <= 50]
+        assert got[i].kept_text == "\n".join(kept)
+        assert got[i].removed_words == len(text.split()) - len(" ".join(kept).split())

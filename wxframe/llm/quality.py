@@ -10,11 +10,12 @@ Two kinds of rule decide whether a document is kept:
 
 Copies of a document also share all their lines, yet their lines are no
 boilerplate: the copies are for near-duplicate removal to thin out. The two are
-told apart by company. Lines found in more than ``MAX_TEXTS`` different texts are
-set aside; what is left of a page is its own, while what is left of a near copy
-is a changed line that still resembles a frequent one. A text's anchor comes from
-its own lines or, if it has none to speak of, from its longest line. A frequent
-line is boilerplate unless a single anchor comes along in half of its texts or more.
+told apart by company. Apart from lines found in more than ``MAX_TEXTS`` different
+texts, a page has text of its own, while a near copy has at most changed lines that
+still resemble frequent ones. Several hashes tell that lines resemble each other, so
+that no single changed word hides it. Each text thus gets anchors: from its own lines
+or, if it has none to speak of, from its longest line. A frequent line is boilerplate
+unless one anchor comes along in half of its texts or more.
 
 Everything runs as DataFrame expressions. Lines are counted by hash after
 partial aggregation, so a line that a third of all documents share is one
@@ -34,6 +35,10 @@ WINDOW_WORDS = 8
 SYMBOLS = "[^#*$%&|<>]+"
 # A line in more different texts of a host than this may be boilerplate.
 MAX_TEXTS = 50
+# Lines of fewer words count as short when they are compared; others have this many hashes.
+SHORT_LINE, LIKENESSES = 8, 4
+# Parts in which a frequent line is joined to its texts.
+SPREAD = 16
 # A document is depleted when boilerplate takes at least this share of its words.
 DEPLETED_PERCENT = 80
 
@@ -88,13 +93,19 @@ def text_metrics(text: Column) -> Column:
 
 
 def _likeness(tokens: Column) -> Column:
-    """Hash of the word with the smallest hash and its neighbours.
+    """Hashes of a line of which lines with one other word share at least one.
 
-    Lines that differ in one word mostly agree.
+    Of eight words or more, the smallest hashes of its three-word windows: a changed
+    word changes three of them, so the smallest of the others stays among the first
+    four. Of fewer words, a hash without each word in turn.
     """
-    return let(F.transform(tokens, lambda w: F.xxhash64(w)), lambda hashes: F.xxhash64(F.slice(
-        tokens, F.greatest(F.array_position(hashes, F.array_min(hashes)).cast("int") - 1, F.lit(1)),
-        3), F.lit("like")))
+    size = F.size(tokens)
+    windows = F.transform(F.sequence(F.lit(1), size - 2),
+                          lambda i: F.xxhash64(F.slice(tokens, i, 3), F.lit("window")))
+    without = F.transform(F.sequence(F.lit(1), size), lambda i: F.xxhash64(
+        F.slice(tokens, F.lit(1), i - 1), F.slice(tokens, i + 1, size), F.lit("without")))
+    return F.when(size < SHORT_LINE, without).otherwise(
+        F.slice(F.sort_array(windows), 1, LIKENESSES))
 
 
 def _line_facts(text: Column) -> Column:
@@ -115,41 +126,62 @@ def _text_key(df: DataFrame) -> DataFrame:
 KEY = ["_host", "_text", "_text2"]
 
 
-def _anchor(facts: Column, often: Column) -> Column:
-    """Hash that near copies share and pages with text of their own do not.
+def _anchors(facts: Column, often: Column, often_like: Column) -> Column:
+    """Hashes, at least one of which near copies share and pages with own text do not.
 
-    ``often`` has the hashes and likenesses of lines found in many texts.
+    ``often`` has the hashes of lines found in many texts, ``often_like`` likenesses.
     """
     def size(lines: Column) -> Column:
         return F.aggregate(lines, F.lit(0), lambda total, x: total + x["words"])
 
     left = F.filter(facts, lambda x: ~F.array_contains(often, x["line"]))
     return let(left, lambda rest: let(
-        F.filter(rest, lambda x: ~F.array_contains(often, x["like"])),
-        lambda own: F.when(2 * size(own) > size(rest), F.array_min(F.transform(
-            own, lambda x: x["like"]))).otherwise(F.array_max(facts)["like"])))
+        F.filter(rest, lambda x: ~F.arrays_overlap(often_like, x["like"])),
+        lambda own: F.when(2 * size(own) > size(rest), F.slice(F.sort_array(F.flatten(
+            F.transform(own, lambda x: x["like"]))), 1, LIKENESSES))
+        .otherwise(F.array_max(facts)["like"])))
+
+
+def _frequent(texts: DataFrame, hashes: Column, max_texts: int, name: str) -> DataFrame:
+    """Per text, those of its hashes that more than ``max_texts`` texts of its host have.
+
+    A hash may come with a third of all texts. It is counted by partial sums and then
+    joined in ``SPREAD`` parts.
+    """
+    each = texts.select(*KEY, F.explode(F.array_distinct(hashes)).alias("hash")).withColumn(
+        "_part", F.pmod("_text", F.lit(SPREAD)).cast("int"))
+    often = (each.groupBy("_host", "hash").agg(F.count("*").alias("texts"))
+             .where(F.col("texts") > max_texts)
+             .select("_host", "hash", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
+                     .alias("_part")))
+    return (each.join(often, ["_host", "hash", "_part"]).groupBy(*KEY)
+            .agg(F.collect_set("hash").alias(name)))
 
 
 def boilerplate_lines(texts: DataFrame, max_texts: int = MAX_TEXTS) -> DataFrame:
     """Boilerplate of each text that has any: the text key, line and words.
 
     ``texts`` has a row per different text: the text key and the facts of its lines.
+    Only texts with a line above the limit are looked at further.
     """
-    hashes = F.array_distinct(F.concat(F.transform("facts", lambda x: x["line"]),
-                                       F.transform("facts", lambda x: x["like"])))
-    each = texts.select(*KEY, F.explode(hashes).alias("hash"))
-    often = (each.groupBy("_host", "hash").agg(F.count("*").alias("texts"))
-             .where(F.col("texts") > max_texts).select("_host", "hash"))
-    found = each.join(often, ["_host", "hash"]).groupBy(*KEY).agg(F.collect_set("hash").alias("often"))
+    found = _frequent(texts, F.transform("facts", lambda x: x["line"]), max_texts, "often")
+    sharing = written(texts.join(found, KEY), "quality-sharing")
+    alike = _frequent(sharing, F.flatten(F.transform("facts", lambda x: x["like"])), max_texts, "alike")
+    anchors = _anchors(F.col("facts"), F.col("often"),
+                       F.coalesce("alike", F.array().cast("array<bigint>")))
     shared = F.filter("facts", lambda x: F.array_contains("often", x["line"]))
-    lines = written(texts.join(found, KEY).select(
-        *KEY, _anchor(F.col("facts"), F.col("often")).alias("anchor"), F.inline(shared)),
+    lines = written(sharing.join(alike, KEY, "left").select(
+        *KEY, F.array_distinct(anchors).alias("anchors"),
+        F.inline(F.transform(shared, lambda x: F.struct(x["line"].alias("line"), x["words"].alias("words"))))),
         "quality-lines")
-    company = lines.groupBy("_host", "line", "anchor").agg(F.count("*").alias("together"))
-    boilerplate = (company.groupBy("_host", "line")
-                   .agg(F.sum("together").alias("texts"), F.max("together").alias("closest"))
-                   .where(2 * F.col("closest") < F.col("texts")).select("_host", "line"))
-    return lines.join(boilerplate, ["_host", "line"]).select(*KEY, "line", "words")
+    company = (lines.select("_host", "line", F.explode("anchors").alias("anchor"))
+               .groupBy("_host", "line", "anchor").agg(F.count("*").alias("together"))
+               .groupBy("_host", "line").agg(F.max("together").alias("closest")))
+    boilerplate = (lines.groupBy("_host", "line").agg(F.count("*").alias("texts"))
+                   .join(company, ["_host", "line"]).where(2 * F.col("closest") < F.col("texts"))
+                   .select("_host", "line", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_part")))
+    return (lines.withColumn("_part", F.pmod("_text", F.lit(SPREAD)).cast("int"))
+            .join(boilerplate, ["_host", "line", "_part"]).select(*KEY, "line", "words"))
 
 
 def apply_quality_rules(docs: DataFrame, max_texts: int = MAX_TEXTS) -> DataFrame:
