@@ -60,3 +60,38 @@ def test_repeated_and_missing_ids(spark, tmp_path):
         assert len(got) == count
         assert sorted(r.start for r in got) == [0, 1, 3, 5][:count] or sorted(
             r.start for r in got) == [0, 2, 3, 5][:count]
+
+
+def test_copies_shrink_to_a_symbol_each():
+    rng = np.random.default_rng(8)
+    text = np.append(rng.integers(2, 40_000, 5000), 1).astype(np.uint32)
+    symbols, ends, rules, lengths = tf.compress(np.tile(text, 60), 5001 * np.arange(1, 61))
+    assert len(symbols) == 60 and ends.tolist() == list(range(1, 61))
+    assert (tf.Grammar(rules, lengths).expand(symbols[:1]) == text).all()
+
+
+def test_chosen_documents_are_read_alone(spark, tmp_path, monkeypatch):
+    rng = random.Random(9)
+    texts = {i: " ".join(rng.choices(["one", "two", "three", "zwölf,", "x2"], k=rng.randrange(80)))
+             for i in range(300)}
+    docs = spark.createDataFrame([*texts.items(), (7, texts[7])], "doc_id long, text string")
+    path = str(tmp_path / "tokens")
+    tf.write_tokens(docs, path, tf.tokenizer_path())
+    wanted = spark.createDataFrame([(7,), (250,), (999,), (None,), (250,)], "doc_id long")
+    got = sorted((r.doc_id, r.ids) for r in tf.read_documents(spark, path, wanted).collect())
+    tokenizer = Tokenizer.from_file(tf.tokenizer_path())
+    assert got == [(i, tokenizer.encode(texts[i], add_special_tokens=False).ids) for i in (7, 7, 250)]
+
+
+def test_blocks_end_where_they_are_full(monkeypatch):
+    import pyarrow as pa
+    monkeypatch.setattr(tf, "BLOCK_BYTES", 100)
+    monkeypatch.setattr(tf.TaskContext, "get", lambda: tf.TaskContext)
+    monkeypatch.setattr(tf.TaskContext, "partitionId", lambda: 4)
+    texts = ["word " * n for n in (5, 30, 0, 8, 8, 8, 1, 50, 2)] + [None]
+    batch = pa.record_batch([pa.array(range(10)), pa.array(texts)], names=["doc_id", "text"])
+    rows = [r for b in tf._blocks(iter([batch.slice(0, 4), batch.slice(4)]), tf.tokenizer_path())
+            for r in b.to_pylist()]
+    assert [r["doc_ids"] for r in rows] == [[0, 1], [2, 3, 4, 5], [6, 7], [8, 9]]
+    assert [r["before"] for r in rows] == [0, 37, 65, 118]
+    assert [r["part"] for r in rows] == [4] * 4

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,11 +33,15 @@ class Memo(dict):
         value = self.older.get(key)
         if value is None:
             value = self.compute(key)
+        self.keep_all([(key, value)])
+        return value
+
+    def keep_all(self, items: Iterable[tuple[Hashable, object]]) -> None:
+        """Keep values, also such as were computed elsewhere."""
         if len(self) >= self.limit:
             self.older = dict(self)
             self.clear()
-        self[key] = value
-        return value
+        self.update(items)
 
 
 def written(df: DataFrame, kind: str) -> DataFrame:
