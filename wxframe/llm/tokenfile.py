@@ -36,6 +36,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from wxframe.llm.common import Memo, documents
 from wxframe.session import new_location
@@ -209,6 +210,10 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         if self.tokenizer.get_vocab_size() > FIRST_RULE:
             raise ValueError("the vocabulary has too many ids for this format")
+        # Lower-case letters have nothing to normalise and no inner borders.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(
+            add_prefix_space=False, use_regex=False)])
         vocabulary = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -231,7 +236,7 @@ class WordEncoder:
         self.memo.keep_all(zip(new, self._packed(new)))
         new = self._new(letters)
         if new:
-            (coded,) = self.tokenizer.encode_batch_fast([" ".join(new)], add_special_tokens=False)
+            (coded,) = self.plain.encode_batch_fast([" ".join(new)], add_special_tokens=False)
             ids = np.array(coded.ids, "<u4")
             ends = (4 * np.flatnonzero(self.closes[ids]) + 4).tolist()
             if len(ends) == len(new):
