@@ -5,6 +5,7 @@ The texts are made up: random syllables with invented terms of abuse.
 
 from __future__ import annotations
 
+import itertools
 import random
 from collections import defaultdict
 
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wxframe.llm import mixing, ruleset, toxicity
-from wxframe.llm.common import hashed_sample
+from wxframe.llm.common import Memo, hashed_sample
 
 
 def prose(rng: random.Random, count: int, letters: str = "aeioulmnrst") -> list[str]:
@@ -75,6 +76,20 @@ def test_toxicity(spark, corpus):
     assert toxicity.drop_toxic(docs, labels).count() == 750
 
 
+def test_long_quotations_and_merged_stems():
+    kinds = Memo(toxicity.FuzzyStems(("wubbler",)).match)
+    filler = "word " * 400
+    for quoted in ('"{}"', "“{}”", "«{}»", "„{}“"):
+        counts = toxicity.count_hits("they said " + quoted.format(f"{filler}wubbler {filler}"), kinds)
+        assert counts[0] == 0 and counts[3] > 0, quoted
+    # Unclosed marks quote nothing and cost no more than reading them.
+    assert toxicity.count_hits("“ " * 200_000 + "wubbler", kinds)[0] == 1
+    # Every beginning of many words merges into one stem a word.
+    words = ["".join(w) for w in itertools.product("abcdefgh", repeat=4)]
+    hits = {(w + "ending")[:n]: 9.0 for w in words for n in range(4, 11)}
+    assert set(toxicity.choose_stems(hits)) == {w + "ending" for w in words}
+
+
 def test_quality_rules_model(spark, corpus):
     docs, labels = corpus
     model = ruleset.fit_rules(docs, labels)
@@ -144,6 +159,19 @@ def test_tiny_source_leaves_the_others_whole(spark):
     assert mixing.thin_sources(docs).count() > 1000
 
 
+def test_small_source_meets_its_own_target(spark):
+    rng = random.Random(12)
+    letters = ["abcde", "fghij", "klmno", "pqrst"]
+    rows = [(i, f"s{i % 3}", " ".join(prose(rng, 40, letters[i % 3]))) for i in range(6000)]
+    rows += [(9000 + i, "small", " ".join(prose(rng, 40, letters[3]))) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(4)
+    # 0.2 % of the documents, to be used four times each.
+    used = defaultdict(float)
+    for r in mixing.mix_sources(docs, {"s0": 1, "s1": 1, "s2": 1, "small": 0.024}, 6.0).collect():
+        used[r.source] += r.rate * r.tokens
+    assert abs(used["small"] / used["s0"] - 0.024) < 0.0024, used
+
+
 def test_token_level():
     large = [(100.0, 10.0)] * 4
     assert mixing.token_level(large, 1, 0) == pytest.approx(mixing.ROOM * 10)

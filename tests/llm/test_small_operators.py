@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -105,6 +106,18 @@ def test_longest_rule_wins(rules, host, path):
     assert urlfilter.UrlTrie(rules).find(host, path) == best
 
 
+def test_long_addresses_and_rule_bound(monkeypatch):
+    rules = [urlfilter.Rule("block", "a.com", f"/{'x' * n}") for n in (1, 5, 3)]
+    trie = urlfilter.UrlTrie(rules)
+    started = time.perf_counter()
+    assert trie.find("a.com", "/" + "x" * 1_000_000) == rules[1]
+    assert trie.find("a.com", "/y" * 500_000) is None
+    assert time.perf_counter() - started < 1
+    monkeypatch.setattr(urlfilter, "MAX_BYTES", 100_000)
+    with pytest.raises(ValueError, match="bytes"):
+        urlfilter.UrlTrie(urlfilter.Rule("block", f"h{i}.com", "/") for i in range(1000))
+
+
 # --- shards
 
 

@@ -2,8 +2,8 @@
 
 Membership is soft. A classifier learnt from a bounded labelled sample gives each
 document a probability per source from its words; the source a document states is
-further evidence, right with probability ``TRUST``. A document without a source
-is thus spread over the sources it reads like.
+further evidence, right with probability ``TRUST`` for large and small sources alike.
+A document without a source is thus spread over the sources it reads like.
 
 Each document then gets a rate, the expected number of times it is used. Rates
 start at 1 and are fitted by least squares under two bounds, not negative and at
@@ -41,7 +41,11 @@ OTHER = "(other sources)"
 TRUST = 0.95
 # Targets are token shares to this power: below 1, small sources gain.
 TEMPERATURE = 0.7
-PASSES, TOLERANCE = 40, 1e-3
+# A source is done within this share of its own target; one without a target, within the
+# second share of all tokens.
+PASSES, TOLERANCE, LEFTOVER = 40, 0.01, 1e-3
+# Sources that documents belong to only by small shares take short steps.
+LEAST_OWN = 0.2
 # With rates of at most 1 every source keeps this much room below its own tokens.
 ROOM = 0.95
 # Sources that hold at most this share of all tokens together may miss their target,
@@ -71,17 +75,22 @@ def membership(docs: DataFrame, sources: list[str], limit: int = MAX_LABELLED) -
     sample = written(hashed_sample(labelled, limit, "_stated"), "mixing-sample")
     count = len(sources)
     even = F.array(*[F.lit(1.0 / count)] * count)
-    if sample.select("_stated").distinct().count() > 1:
+    seen = {int(r["_stated"]): r["count"] for r in sample.groupBy("_stated").count().collect()}
+    if len(seen) > 1:
         model = LogisticRegression(featuresCol="_features", labelCol="_stated", maxIter=20,
                                    regParam=0.1, family="multinomial", probabilityCol="_read",
                                    rawPredictionCol="", predictionCol="").fit(sample)
         ready = model.transform(ready).withColumn("_read", vector_to_array("_read"))
     else:
-        ready = ready.withColumn("_read", even)
+        ready, seen = ready.withColumn("_read", even), dict.fromkeys(range(count), 1)
     # Sources the sample lacks keep a small probability.
     read = [F.coalesce(F.get("_read", F.lit(i)), F.lit(0.0)) + 1e-6 for i in range(count)]
-    stated = [F.when(F.col("_stated").isNull(), 1.0).when(F.col("_stated") == i, TRUST)
-              .otherwise((1 - TRUST) / max(1, count - 1)) for i in range(count)]
+    # The classifier's probabilities hold each source's share of the sample, which the
+    # stated source replaces.
+    usual = [seen.get(i, 0) / sum(seen.values()) + 1e-6 for i in range(count)]
+    astray = F.get(F.lit([(1 - TRUST) / max(1 - u, 1e-6) for u in usual]), F.col("_stated").cast("int"))
+    stated = [F.when(F.col("_stated").isNull(), 1.0).when(F.col("_stated") == i, TRUST / u)
+              .otherwise(astray) for i, u in enumerate(usual)]
     ready = (ready.withColumn("tokens", F.size("_words").cast("long"))
              .withColumn("_joint", F.array(*[r * s for r, s in zip(read, stated)])))
     total = F.aggregate("_joint", F.lit(0.0), lambda a, b: a + b)
@@ -169,7 +178,9 @@ def fit_rates(members: DataFrame, targets: list[float], max_rate: float,
               passes: int = PASSES) -> tuple[list[float], list[float]]:
     """Steps per place in share that make token totals match, and the totals reached.
 
-    ``members`` has tokens, share and start.
+    ``members`` has tokens, share and start. Steps end once every source meets its own
+    target, however small, or comes no nearer to it because its documents' rates are at
+    their bounds.
     """
     count = len(targets)
     share = [F.get("share", F.lit(i)) for i in range(count)]
@@ -178,16 +189,15 @@ def fit_rates(members: DataFrame, targets: list[float], max_rate: float,
         *[F.coalesce(F.sum(tokens * F.col("start") * s), F.lit(0.0)) for s in share],
         *[F.coalesce(F.sum(tokens * s * s), F.lit(0.0)) for s in share]).first()
     present, own = list(have)[:count], list(have)[count:]
-    steps, reached, before = [0.0] * count, present, math.inf
-    # A source's own tokens scale its steps; sources hardly anyone belongs to stay put.
-    least = TOLERANCE * sum(present)
+    steps, reached, before = [0.0] * count, present, [math.inf] * count
+    scale = [max(o, LEAST_OWN * p) for o, p in zip(own, present)]
+    close = [TOLERANCE * t or LEFTOVER * sum(present) for t in targets]
     for _ in range(passes if sum(present) else 0):
         miss = [r - t for r, t in zip(reached, targets)]
-        worst = max(map(abs, miss))
-        if worst <= TOLERANCE * sum(present) or worst > 0.98 * before:
-            break  # met, or as near as the bounds allow
-        before = worst
-        steps = [s + m / max(o, least) for s, m, o in zip(steps, miss, own)]
+        if all(abs(m) <= c or abs(m) > 0.98 * b for m, c, b in zip(miss, close, before)):
+            break
+        before = list(map(abs, miss))
+        steps = [s + m / c if c else s for s, m, c in zip(steps, miss, scale)]
         rate = _rate(steps, max_rate)
         reached = list(members.agg(*[F.sum(tokens * rate * s) for s in share]).first())
     return steps, reached

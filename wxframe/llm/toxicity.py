@@ -26,9 +26,8 @@ from pyspark.sql import functions as F
 
 from wxframe.llm.common import Memo, documents, held_out, labelled_sample, written
 
-# Labelled documents learnt from at most, and stems kept at most.
+# Labelled documents learnt from at most.
 MAX_LABELLED = 10_000
-MAX_STEMS = 2_000
 STEM_LETTERS = (4, 12)
 # Stems from this length on may hold one error.
 FUZZY_LETTERS = 6
@@ -39,7 +38,8 @@ CONTEXT_WORDS = 20
 THRESHOLD = 0.7
 
 WORD = re.compile(r"\w+")
-QUOTES = re.compile("\"[^\"\n]{1,400}\"|“[^”\n]{1,400}”|«[^»\n]{1,400}»|„[^“”\n]{1,400}[“”]")
+# A quotation of any length within one line.
+QUOTES = re.compile("\"[^\"\n]+\"|“[^“”\n]+”|«[^«»\n]+»|„[^„“”\n]+[“”]")
 COUNTS = ["attacked", "exact", "misspelt", "quoted", "densest"]
 EXACT, MISSPELT = 2, 1
 
@@ -166,7 +166,8 @@ def learn_stems(sample: DataFrame) -> tuple[str, ...]:
     """Stems typical of toxic texts, from columns text and label.
 
     Stems are counted once per document, and copies of a document once, so that
-    a much-copied toxic text does not make its every word a term of abuse.
+    a much-copied toxic text does not make its every word a term of abuse. The bounded
+    sample bounds the stems, as each needs the evidence of several toxic documents.
     """
     shortest, longest = STEM_LETTERS
     tokens = F.split(F.lower("text"), "[^\\p{L}\\p{N}_]+")
@@ -191,19 +192,18 @@ def learn_stems(sample: DataFrame) -> tuple[str, ...]:
     found = (single.select("label", F.explode("stems").alias("stem")).groupBy("stem")
              .agg(F.sum("label").alias("hits"), F.sum(1 - F.col("label")).alias("clean"))
              .where((hits / toxic > MIN_RATIO * clean / (every - toxic)) & (evidence > MIN_EVIDENCE))
-             .orderBy(F.desc(evidence), "stem").limit(MAX_STEMS).collect())
+             .collect())
     return choose_stems({r.stem: r.hits for r in found})
 
 
 def choose_stems(hits: dict[str, float]) -> tuple[str, ...]:
     """Of stems that begin one another, the longest that loses no hits."""
-    chosen: list[str] = []
-    for stem in sorted(hits, key=lambda s: (len(s), s)):
-        longer = any(len(s) == len(stem) + 1 and s.startswith(stem) and hits[s] >= 0.9 * hits[stem]
-                     for s in hits)
-        if not longer and not stem.startswith(tuple(chosen)):
-            chosen.append(stem)
-    return tuple(chosen)
+    longer: dict[str, float] = {}
+    for stem, count in hits.items():
+        longer[stem[:-1]] = max(count, longer.get(stem[:-1], 0))
+    ends = {stem for stem, count in hits.items() if longer.get(stem, 0) < 0.9 * count}
+    return tuple(sorted((s for s in ends if not any(s[:n] in ends for n in range(len(s)))),
+                        key=lambda s: (len(s), s)))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = MAX_LABELLED) -> ToxicityModel:

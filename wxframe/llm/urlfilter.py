@@ -3,12 +3,15 @@
 Rules are keyed by their reversed host labels (``org``, ``example``, ``www``)
 followed by their path segments, so one walk from the root visits every rule
 that could fit a URL, general ones first. The deepest fitting rule wins, which
-is the longest one. The trie is broadcast: it is built from the rule list that
-the caller holds in memory, and ``MAX_RULES`` bounds it.
+is the longest one. Within a path segment only the lengths at which a rule ends
+are tried, so very long addresses cost no more than reading them. The trie is broadcast:
+it is built from the rule list that the caller holds in memory, and ``MAX_BYTES`` bounds
+what it takes in each worker.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -17,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_RULES = 5_000_000
+MAX_BYTES = 256 << 20
 ALLOW, BLOCK = "allow", "block"
 _ASCII_LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(ord("A"), ord("Z") + 1)})
 
@@ -43,12 +46,18 @@ DEFAULT_RULES = (
 )
 
 
-@dataclass
+@dataclass(slots=True)
 class _Node:
     children: dict[str, _Node] = field(default_factory=dict)
     paths: _Node | None = None
     # Rules that end inside a segment, by the start of that segment.
     ends: dict[str, Rule] = field(default_factory=dict)
+    # Lengths of those starts, longest first.
+    sizes: list[int] = field(default_factory=list)
+
+
+# A node with one entry in each of its tables; entries beyond that belong to other nodes or rules.
+_NODE_BYTES = sys.getsizeof(_Node()) + 2 * sys.getsizeof({"": None}) + sys.getsizeof([0])
 
 
 def split_url(url: str | None) -> tuple[str, str]:
@@ -66,23 +75,34 @@ class UrlTrie:
     """Finds the longest rule that fits a host and path."""
 
     def __init__(self, rules: Iterable[Rule]):
-        self.root = _Node()
-        for count, rule in enumerate(rules):
-            if count >= MAX_RULES:
-                raise ValueError(f"more than {MAX_RULES} rules; they would not fit a broadcast")
+        self.root, self.bytes = _Node(), _NODE_BYTES
+        for rule in rules:
             if rule.verdict not in (ALLOW, BLOCK):
                 raise ValueError(f"unknown verdict {rule.verdict!r}")
             node = self.root
             for label in reversed(rule.host.translate(_ASCII_LOWER).split(".")):
-                node = node.children.setdefault(label, _Node())
-            node.paths = node.paths or _Node()
+                node = self._child(node, label)
+            if node.paths is None:
+                node.paths = _Node()
+                self.bytes += _NODE_BYTES
             node = node.paths
             *segments, last = rule.path.split("/")
             for segment in segments:
-                node = node.children.setdefault(segment, _Node())
+                node = self._child(node, segment)
+            if len(last) not in node.sizes:
+                node.sizes = sorted([*node.sizes, len(last)], reverse=True)
             # Of two rules for the same place the blocking one holds.
             if last not in node.ends or rule.verdict == BLOCK:
                 node.ends[last] = rule
+                self.bytes += 2 * sys.getsizeof(rule) + sum(map(sys.getsizeof, (*rule, last)))
+            if self.bytes > MAX_BYTES:
+                raise ValueError(f"the rules take more than {MAX_BYTES} bytes in every worker")
+
+    def _child(self, node: _Node, label: str) -> _Node:
+        if label not in node.children:
+            node.children[label] = _Node()
+            self.bytes += _NODE_BYTES + sys.getsizeof(label)
+        return node.children[label]
 
     def find(self, host: str, path: str) -> Rule | None:
         """The rule with the longest host, and of those the longest path."""
@@ -99,8 +119,8 @@ class UrlTrie:
     def _longest_path(node: _Node, path: str) -> Rule | None:
         best = None
         for segment in path.split("/"):
-            for size in range(len(segment), -1, -1) if node.ends else ():
-                if segment[:size] in node.ends:
+            for size in node.sizes:
+                if size <= len(segment) and segment[:size] in node.ends:
                     best = node.ends[segment[:size]]
                     break
             node = node.children.get(segment)
