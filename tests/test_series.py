@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import norm
 from wxframe.operators import windows as W
+from wxframe.operators.aggregates import latest_of_each
 from wxframe.operators.series import SeriesSpec
 from wxframe.sources.tables import scan_readings
 
@@ -154,3 +155,14 @@ def test_stations_do_not_affect_each_other(spark, small_dir):
     alone = window_features(r.where(F.col("station_id") == station))
     together = window_features(r).where(F.col("station_id") == station)
     assert rows(alone) == rows(together)
+
+
+def test_newest_row_of_each_station_is_whole(spark):
+    rows = [(1, 5, 7, "old"), (1, 6, 8, "tie"), (1, 6, 9, "newest"), (2, None, 1, "no time"),
+            (None, 3, 2, "no station"), (3, 4, 4, "twice"), (3, 4, 4, "twice")]
+    table = spark.createDataFrame(rows, "station_id long, datetime long, id long, note string")
+    newest = latest_of_each(table, "station_id", ["datetime", "id"])
+    assert newest.columns == table.columns
+    assert {(r.station_id, r.note) for r in newest.collect()} == {
+        (1, "newest"), (2, "no time"), (None, "no station"), (3, "twice")}
+    assert newest.count() == 4
