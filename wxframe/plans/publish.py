@@ -45,6 +45,7 @@ def daily_samples(readings: DataFrame, codes: DataFrame, days: int = DAYS,
     f = F.array(*[F.col(c) for c in DAY_FEATURES])
     cols = {
         "k": F.row_number().over(w),
+        "newest": F.lead("day").over(w).isNull(),
         "x": F.collect_list(f).over(w.rowsBetween(-(days - 1), 0)),
     }
     for h in range(1, horizon + 1):
@@ -59,7 +60,7 @@ def _by_horizon(samples: DataFrame, horizon: int) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(h).alias("h"), F.col(f"temp_{h}").alias("temp"),
                                F.col(f"hum_{h}").alias("hum"), F.col(f"desc_{h}").alias("desc"))
                       for h in range(1, horizon + 1)])
-    return samples.select("station_id", "day", "x", "label", F.inline(pairs))
+    return samples.select("inputs", F.inline(pairs))
 
 
 def _fit_scaler(rows: DataFrame) -> DataFrame:
@@ -70,31 +71,36 @@ def _fit_scaler(rows: DataFrame) -> DataFrame:
                     *[F.max(F.get("f", F.lit(i))).alias(f"hi{i}") for i in range(n)])
 
 
-def _vector(labels: list[str], horizon: int, blocks: bool = True):
-    """Input vector: the scaled window, the newest day's condition one-hot and
-    a bias. With ``blocks`` there is one such block per horizon (the others
-    zero), giving each horizon its own weights; without, the horizon is a
-    one-hot suffix, which keeps the classifier small."""
-    n = len(DAY_FEATURES)
+def _with_inputs(samples: DataFrame, scaler: DataFrame, labels: list[str]) -> DataFrame:
+    """Add ``inputs``: the scaled window, the newest day's condition one-hot and a bias.
 
-    def scaled(v, i):
-        k = i % n
-        lo = F.coalesce(F.get(F.array(*[F.col(f"lo{j}") for j in range(n)]), k), F.lit(0.0))
-        hi = F.coalesce(F.get(F.array(*[F.col(f"hi{j}") for j in range(n)]), k), F.lit(1.0))
-        mean = F.get(F.array(*[F.col(f"m{j}") for j in range(n)]), k)
-        span = F.when(hi > lo, hi - lo).otherwise(F.lit(1.0))
-        return F.coalesce((v - lo) / span, (mean - lo) / span, F.lit(0.0))
-
-    base = F.concat(F.transform(F.flatten("x"), scaled),
-                    F.array(*[F.when(F.col("label") == lab, 1.0).otherwise(0.0)
-                              for lab in labels]),
-                    F.array(F.lit(1.0)))
+    They are the same for every horizon, so they are computed once per sample.
+    """
+    def scaled(day):
+        values = []
+        for i in range(len(DAY_FEATURES)):
+            lo, hi = F.coalesce(f"lo{i}", F.lit(0.0)), F.coalesce(f"hi{i}", F.lit(1.0))
+            span = F.when(hi > lo, hi - lo).otherwise(F.lit(1.0))
+            values.append(F.coalesce((F.get(day, F.lit(i)) - lo) / span,
+                                     (F.col(f"m{i}") - lo) / span, F.lit(0.0)))
+        return F.array(*values)
+
+    one_hot = [F.when(F.col("label") == lab, 1.0).otherwise(0.0) for lab in labels]
+    inputs = F.concat(F.flatten(F.transform("x", scaled)), F.array(*one_hot, F.lit(1.0)))
+    return samples.crossJoin(scaler).withColumn("inputs", inputs).drop("x", *scaler.columns)
+
+
+def _vector(size: int, horizon: int, blocks: bool = True):
+    """Model vector of a sample's ``size`` inputs at horizon ``h``. With ``blocks``
+    there is one block of inputs per horizon (the others zero), giving each horizon
+    its own weights; without, the horizon is a one-hot suffix, which keeps the
+    classifier small."""
     if not blocks:
         hot = F.array(*[F.when(F.col("h") == h, 1.0).otherwise(0.0) for h in range(1, horizon + 1)])
-        return array_to_vector(F.concat(base, hot))
-    zeros = F.transform(base, lambda _: F.lit(0.0))
-    parts = [F.when(F.col("h") == h, base).otherwise(zeros) for h in range(1, horizon + 1)]
-    return array_to_vector(F.concat(*parts))
+        return array_to_vector(F.concat("inputs", hot))
+    zeros = F.array(*[F.lit(0.0)] * size)
+    return array_to_vector(F.concat(*[F.when(F.col("h") == h, F.col("inputs")).otherwise(zeros)
+                                      for h in range(1, horizon + 1)]))
 
 
 def forecast(readings: DataFrame, codes: DataFrame, horizon: int = HORIZON,
@@ -105,59 +111,53 @@ def forecast(readings: DataFrame, codes: DataFrame, horizon: int = HORIZON,
     """
     spark = readings.sparkSession
     samples = daily_samples(readings, codes, DAYS, horizon).persist(StorageLevel.MEMORY_AND_DISK)
+    inputs = None
     try:
-        rows = _by_horizon(samples, horizon)
-        train = rows.where(F.col("temp").isNotNull() | F.col("hum").isNotNull()
-                           | F.col("desc").isNotNull())
         scaler = F.broadcast(_fit_scaler(samples.where(F.col(f"temp_{horizon}").isNotNull()
                                                        | F.col("temp_1").isNotNull())))
         # The condition vocabulary is bounded by the code dictionary.
-        labels = [r[0] for r in train.where(F.col("desc").isNotNull()).select("desc").distinct()
-                  .orderBy("desc").collect()]
-        design = (train.crossJoin(scaler)
-                  .withColumns({"features": _vector(labels, horizon),
-                                "compact": _vector(labels, horizon, blocks=False)})
-                  .select("features", "compact", "temp", "hum", "desc")
-                  .persist(StorageLevel.MEMORY_AND_DISK))
+        ahead = F.explode(F.array(*[F.col(f"desc_{h}") for h in range(1, horizon + 1)]))
+        labels = sorted(r.desc for r in samples.select(ahead.alias("desc")).distinct()
+                        .where(F.col("desc").isNotNull()).collect())
+        inputs = _with_inputs(samples, scaler, labels).persist(StorageLevel.MEMORY_AND_DISK)
+        size = DAYS * len(DAY_FEATURES) + len(labels) + 1
+        train = _by_horizon(inputs, horizon)
         models = {}
         for out, _ in TARGETS.items():
             lr = LinearRegression(featuresCol="features", labelCol=out, solver="normal",
                                   regParam=1e-3)
-            models[out] = lr.fit(design.where(F.col(out).isNotNull()))
+            models[out] = lr.fit(train.where(F.col(out).isNotNull())
+                                 .select(_vector(size, horizon).alias("features"), out))
         indexer = StringIndexer(inputCol="desc", outputCol="desc_index",
                                 stringOrderType="alphabetAsc")
         clf = LogisticRegression(featuresCol="compact", labelCol="desc_index",
                                  family="multinomial", maxIter=20, regParam=1e-2)
         models["desc"] = Pipeline(stages=[indexer, clf]).fit(
-            design.where(F.col("desc").isNotNull()))
+            train.where(F.col("desc").isNotNull())
+            .select(_vector(size, horizon, blocks=False).alias("compact"), "desc"))
         if model_path:
             for name, m in models.items():
                 m.write().overwrite().save(f"{model_path}/{name}")
 
-        newest = samples.withColumn(
-            "_last", F.max("k").over(Window.partitionBy("station_id"))).where(
-            F.col("k") == F.col("_last"))
-        grid = newest.select("station_id", "day", "x", "label",
-                             F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
-        scoring = grid.crossJoin(scaler).withColumns({
-            "features": _vector(labels, horizon),
-            "compact": _vector(labels, horizon, blocks=False)})
-        temp = models["temp"].transform(scoring).select(
-            "station_id", "h", F.col("prediction").alias("temp"))
-        hum = models["hum"].transform(scoring).select(
-            "station_id", "h", F.col("prediction").alias("hum"))
+        # Rows without a station get no forecast.
+        scored = (inputs.where(F.col("newest") & F.col("station_id").isNotNull())
+                  .select("station_id", "day", "inputs",
+                          F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
+                  .withColumns({"features": _vector(size, horizon),
+                                "compact": _vector(size, horizon, blocks=False)}))
+        for out in TARGETS:
+            scored = models[out].transform(scored).withColumnRenamed("prediction", out)
         decoder = IndexToString(inputCol="prediction", outputCol="desc",
                                 labels=models["desc"].stages[0].labels)
-        desc = decoder.transform(models["desc"].stages[1].transform(scoring)).select(
-            "station_id", "h", "day", "desc")
-        out = (desc.join(temp, ["station_id", "h"]).join(hum, ["station_id", "h"])
-               .select("station_id", F.date_add("day", F.col("h")).alias("date"), "desc",
-                       "temp", "hum", (F.col("h") - 1).alias("line_no")))
+        out = decoder.transform(models["desc"].stages[1].transform(scored)).select(
+            "station_id", F.date_add("day", F.col("h")).alias("date"), "desc", "temp", "hum",
+            (F.col("h") - 1).alias("line_no"))
         path = new_location(spark, "forecast")
         out.write.parquet(path)
-        design.unpersist()
     finally:
         samples.unpersist()
+        if inputs is not None:
+            inputs.unpersist()
     return spark.read.parquet(path)
 
 
