@@ -93,3 +93,30 @@ def test_forecast_publish_shape_and_backtest(spark, small_dir):
         F.avg((F.col("temp") - F.col("actual")) ** 2).alias("mse"),
         F.avg((F.lit(mean) - F.col("actual")) ** 2).alias("base")).first()
     assert row["mse"] < row["base"]
+
+
+def test_rows_scaled_before_windows_give_the_scaled_windows(spark, small_dir):
+    r = scan_readings(spark, small_dir)
+    codes = read_table(spark, small_dir, "condition_codes")
+    raw = M.sequence_samples(r, codes).where(F.col("seq") > M.WINDOW)
+    scaler = M.fit_row_scaler(raw)
+    expected = raw.crossJoin(scaler).select("id", M.scaled_window("x_prev").alias("x"))
+    got = M.sequence_samples(r, codes, scaler=scaler).where(F.col("seq") > M.WINDOW)
+    both = expected.join(got, "id").select("x", "x_prev").collect()
+    assert len(both) == raw.count() > 0
+    assert np.allclose([b.x for b in both], [b.x_prev for b in both], rtol=0, atol=1e-12)
+
+
+def test_forecast_inputs_are_computed_once_and_placed_by_horizon(spark):
+    samples = spark.createDataFrame([([[10.0, 50.0], [None, 100.0]], "Rain")],
+                                    "x array<array<double>>, label string")
+    scaler = spark.createDataFrame([(15.0, 60.0, 10.0, 50.0, 20.0, 100.0)],
+                                   ["m0", "m1", "lo0", "lo1", "hi0", "hi1"])
+    inputs = pub._with_inputs(samples, scaler, ["Fog", "Rain"])
+    values = [0.0, 0.0, 0.5, 1.0, 0.0, 1.0, 1.0]
+    assert inputs.first().inputs == values
+    at = inputs.withColumn("h", F.lit(2)).select(
+        pub._vector(len(values), 3).alias("blocks"),
+        pub._vector(len(values), 3, blocks=False).alias("compact")).first()
+    assert at.blocks.toArray().tolist() == [0.0] * 7 + values + [0.0] * 7
+    assert at.compact.toArray().tolist() == values + [0.0, 1.0, 0.0]
