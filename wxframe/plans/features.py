@@ -60,9 +60,12 @@ def window_features(df: DataFrame, spec: SeriesSpec = DEFAULT_SERIES) -> DataFra
 
 def derived_features(readings: DataFrame, codes: DataFrame, variant: str = STORE_VARIANT,
                      spec: SeriesSpec = DEFAULT_SERIES) -> DataFrame:
-    """All 23 derived columns added to the readings."""
-    labelled = describe_weather_code(readings, codes, variant)
-    return window_features(row_features(labelled), spec)
+    """All 23 derived columns added to the readings.
+
+    Those that need only the row come last, so that they are never shuffled.
+    """
+    labelled = describe_weather_code(window_features(readings, spec), codes, variant)
+    return row_features(labelled).select(*readings.columns, *DERIVED_COLUMNS)
 
 
 def _readings_and_codes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
