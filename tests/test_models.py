@@ -120,3 +120,14 @@ def test_forecast_inputs_are_computed_once_and_placed_by_horizon(spark):
         pub._vector(len(values), 3, blocks=False).alias("compact")).first()
     assert at.blocks.toArray().tolist() == [0.0] * 7 + values + [0.0] * 7
     assert at.compact.toArray().tolist() == values + [0.0, 1.0, 0.0]
+
+
+def test_forecast_fits_take_only_the_block_of_a_rows_horizon(spark):
+    values = [0.5, 0.0, -2.0, 1.0]
+    rows = spark.createDataFrame([(values, h) for h in (1, 2, 3)], "inputs array<double>, h int")
+    got = pub._sparse_blocks(rows.select("*", pub._input_vector(4)), 3).select(
+        "h", "features", pub._vector(4, 3).alias("dense")).collect()
+    assert len(got) == 3
+    for row in got:
+        assert row.features.toArray().tolist() == row.dense.toArray().tolist()
+        assert row.features.numNonzeros() == len(row.features.values) == 3

@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, Interaction, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wxframe.functions import format_day_first
@@ -103,6 +103,25 @@ def _vector(size: int, horizon: int, blocks: bool = True):
                                       for h in range(1, horizon + 1)]))
 
 
+def _input_vector(size: int) -> Column:
+    """A sample's ``size`` inputs as a vector that names its values, as interactions need."""
+    numeric = [{"idx": i, "name": str(i)} for i in range(size)]
+    return array_to_vector("inputs").alias(
+        "vector", metadata={"ml_attr": {"attrs": {"numeric": numeric}, "num_attrs": size}})
+
+
+def _sparse_blocks(rows: DataFrame, horizon: int) -> DataFrame:
+    """Add ``features``, what ``_vector`` gives with blocks, as sparse vectors.
+
+    A fit multiplies all pairs of a row's values, so leaving out the zeros saves most
+    of its work.
+    """
+    level = {"ml_attr": {"type": "nominal", "vals": [str(h) for h in range(1, horizon + 1)]}}
+    at = (F.col("h") - 1).cast("double").alias("_at", metadata=level)
+    blocks = Interaction(inputCols=["_at", "vector"], outputCol="features")
+    return blocks.transform(rows.select("*", at)).drop("_at")
+
+
 def forecast(readings: DataFrame, codes: DataFrame, horizon: int = HORIZON,
              model_path: str | None = None) -> DataFrame:
     """Seven dates per station with at least ten days: date, desc, temp, hum.
@@ -119,15 +138,18 @@ def forecast(readings: DataFrame, codes: DataFrame, horizon: int = HORIZON,
         ahead = F.explode(F.array(*[F.col(f"desc_{h}") for h in range(1, horizon + 1)]))
         labels = sorted(r.desc for r in samples.select(ahead.alias("desc")).distinct()
                         .where(F.col("desc").isNotNull()).collect())
-        inputs = _with_inputs(samples, scaler, labels).persist(StorageLevel.MEMORY_AND_DISK)
         size = DAYS * len(DAY_FEATURES) + len(labels) + 1
+        inputs = (_with_inputs(samples, scaler, labels).select("*", _input_vector(size))
+                  .persist(StorageLevel.MEMORY_AND_DISK))
         train = _by_horizon(inputs, horizon)
         models = {}
         for out, _ in TARGETS.items():
             lr = LinearRegression(featuresCol="features", labelCol=out, solver="normal",
                                   regParam=1e-3)
-            models[out] = lr.fit(train.where(F.col(out).isNotNull())
-                                 .select(_vector(size, horizon).alias("features"), out))
+            ahead = F.array(*[F.struct(F.lit(h).alias("h"), F.col(f"{out}_{h}").alias(out))
+                              for h in range(1, horizon + 1)])
+            known = inputs.select("vector", F.inline(ahead)).where(F.col(out).isNotNull())
+            models[out] = lr.fit(_sparse_blocks(known, horizon).select("features", out))
         indexer = StringIndexer(inputCol="desc", outputCol="desc_index",
                                 stringOrderType="alphabetAsc")
         clf = LogisticRegression(featuresCol="compact", labelCol="desc_index",
