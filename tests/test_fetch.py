@@ -68,3 +68,21 @@ def test_retries_wait(spark, monkeypatch):
     assert fetch_again(requests, flaky).count() == 2
     assert fetch_again(requests.where("request_id = 4"), flaky).count() == 1
     assert waits == [300]
+
+
+def test_refetching_holds_few_requests_at_once(spark, monkeypatch):
+    requests = spark.range(250, numPartitions=1).withColumnRenamed("id", "request_id")
+    frame, original = type(requests), type(requests).mapInPandas
+
+    def checked(self, run, schema):
+        def small(batches):
+            for pdf in batches:
+                assert len(pdf) <= 100
+                yield pdf
+        return original(self, lambda batches: run(small(batches)), schema)
+
+    monkeypatch.setattr(frame, "mapInPandas", checked)
+    before = spark.conf.get(fetch.BATCH_SETTING)
+    # Made-up replies for the test.
+    assert fetch_again(requests, lambda r: (200, "{}"), wait_seconds=0).count() == 250
+    assert spark.conf.get(fetch.BATCH_SETTING) == before
