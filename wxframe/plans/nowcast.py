@@ -7,8 +7,7 @@ every polling round.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import IndexToString
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +15,8 @@ from pyspark.sql import functions as F
 from wxframe.operators.modelprep import feature_array
 from wxframe.plans.ingest import current_load
 from wxframe.plans.models import (
-    ROW_FEATURES, WINDOW, design, fit_window_classifier, fit_window_regressor, row_inputs,
+    ROW_FEATURES, WINDOW, design, fit_window_classifier, fit_window_regressor, likeliest_label,
+    row_inputs,
 )
 from wxframe.session import apply_defaults, new_location
 from wxframe.sources.tables import read_table, scan_readings
@@ -65,10 +65,9 @@ def nowcast(readings: DataFrame, codes: DataFrame, model_path: str) -> DataFrame
     folder = f"{model_path}/condition"
     # Bounded by the code dictionary (a few dozen labels).
     labels = sorted(r.label for r in spark.read.parquet(f"{folder}/vocabulary").collect())
-    indexer, classifier = PipelineModel.load(f"{folder}/model").stages
-    decoder = IndexToString(inputCol="prediction", outputCol="desc", labels=indexer.labels)
     inputs = design(out, spark.read.parquet(f"{folder}/scaler"), "x_end", labels)
-    return decoder.transform(classifier.transform(inputs)).select(
+    model = spark.read.parquet(f"{folder}/model")
+    return likeliest_label(model, inputs, vector_to_array("features"), "desc").select(
         "station_id", "last_datetime", "desc", "temp", "hum")
 
 
