@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from wxframe.operators.modelprep import feature_array
 from wxframe.plans.ingest import current_load
 from wxframe.plans.models import (
-    ROW_FEATURES, WINDOW, design, fit_window_classifier, fit_window_regressor, likeliest_label,
-    row_inputs,
+    ROW_FEATURES, WINDOW, _persisted, classifier_of_series, design, likeliest_label,
+    regressor_of_series, row_inputs, series_inputs,
 )
 from wxframe.session import apply_defaults, new_location
 from wxframe.sources.tables import read_table, scan_readings
@@ -27,9 +27,13 @@ REGRESSORS = {"temp": "temperature", "hum": "relative_humidity"}
 
 def fit_models(readings: DataFrame, codes: DataFrame, path: str) -> None:
     """Fit the condition, temperature and humidity models and store them in ``path``."""
-    for target in REGRESSORS.values():
-        fit_window_regressor(readings, codes, target, f"{path}/{target}")
-    fit_window_classifier(readings, codes, f"{path}/condition")
+    rows = _persisted(series_inputs(readings, codes))
+    try:
+        for target in REGRESSORS.values():
+            regressor_of_series(rows, target, f"{path}/{target}")
+        classifier_of_series(rows, f"{path}/condition")
+    finally:
+        rows.unpersist()
 
 
 def newest_windows(readings: DataFrame, codes: DataFrame, size: int = WINDOW) -> DataFrame:
